@@ -53,7 +53,7 @@ def _count_below(value: Column, bounds: list[float], base: int) -> Column:
 
 def number_rows(
     df: DataFrame,
-    order_col: str,
+    order_col: str | list[str],
     out_col: str,
     *,
     descending: bool = False,
@@ -63,20 +63,24 @@ def number_rows(
 ) -> DataFrame:
     """Add ``out_col``: a global ``row_number`` or ``rank`` along ``order_col``.
 
-    ``ties='row_number'`` numbers rows 1..n (the ordering column should be unique,
-    as natural keys are); ``ties='rank'`` gives tied rows the same rank and leaves
-    gaps. ``start`` is the first number (an int or a one-value column). Rows with a
-    null ordering value sort last.
+    ``order_col`` is one column or a list (buckets follow the first, rows within a
+    bucket are ordered by all of them). ``ties='row_number'`` numbers rows 1..n (the
+    ordering should be unique, as natural keys are); ``ties='rank'`` gives tied rows
+    the same rank and leaves gaps. ``start`` is the first number. Null ordering
+    values sort last.
     """
+    cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    lead = cols[0]
     buckets = buckets or _bucket_count(df)
-    keyed = df.withColumn("_bucket", _bucket_expr(df, order_col, buckets, descending))
-    keyed = keyed.withColumn("_bucket", F.when(F.col(order_col).isNull(), F.lit(buckets + 1)).otherwise(F.col("_bucket")))
-    order = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
-    within = Window.partitionBy("_bucket").orderBy(order)
+    keyed = df.withColumn("_bucket", _bucket_expr(df, lead, buckets, descending))
+    keyed = keyed.withColumn("_bucket", F.when(F.col(lead).isNull(), F.lit(buckets + 1)).otherwise(F.col("_bucket")))
+    order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in cols]
+    within = Window.partitionBy("_bucket").orderBy(*order)
     numbering = F.row_number() if ties == "row_number" else F.rank()
     local = keyed.withColumn("_local", numbering.over(within))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket (at most 1,026), so the offsets are always small enough to broadcast.
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (

@@ -62,7 +62,7 @@ def upsert(target: DataFrame, incoming: DataFrame, key: str | Sequence[str],
         for p in preserve:
             latest = latest.withColumn(p, F.when(F.col(f"_old_{p}").isNotNull(), F.col(f"_old_{p}")).otherwise(F.col(p)))
         latest = latest.drop(*[f"_old_{p}" for p in preserve])
-    return kept.unionByName(latest.select(*target.columns))
+    return kept.select(*target.columns).unionByName(latest.select(*target.columns))
 
 
 def add_column(df: DataFrame, name: str, dtype: str | T.DataType, default=None) -> DataFrame:

@@ -47,3 +47,12 @@ def one_row_join(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.join(F.broadcast(f.withColumn("_one", F.lit(1))), "_one")
     return out.drop("_one")
+
+
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    The one-row side is broadcast, so ``df`` is neither shuffled nor gathered.
+    """
+    one = scalars.withColumn("_one", F.lit(1))
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one").drop("_one")

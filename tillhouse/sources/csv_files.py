@@ -7,7 +7,7 @@ keeps the two apart. Columns are read as text, never with schema inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,13 @@ def read_csv_checked(spark: SparkSession, path: str, required: list[str]) -> Dat
     return require_columns(df, required)
 
 
+def feed_file_name(path: Column) -> Column:
+    """A delivery's file name: the ``feed_file=`` folder it sits in, else the file's own name."""
+    folder = F.regexp_extract(path, r"/feed_file=([^/]+)/[^/]*$", 1)
+    return F.when(folder != "", F.expr("url_decode(" + "regexp_extract(input_file_name(), '/feed_file=([^/]+)/[^/]*$', 1))")
+                  ).otherwise(F.element_at(F.split(path, "/"), -1)).alias("feed_file")
+
+
 def load_csv_raw(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Load CSV lines verbatim by position after the header, with file name and line number.
 
@@ -42,9 +49,7 @@ def load_csv_raw(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     files spread over many tasks. ``from_csv`` parses each line: an unquoted empty
     field is null, a quoted empty field is ``''``.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("feed_file"), F.col("value")
-    )
+    files = spark.read.text(path, wholetext=True).select(feed_file_name(F.input_file_name()), F.col("value"))
     lines = files.select(
         "feed_file",
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
@@ -77,6 +82,8 @@ def write_feed_files(df: DataFrame, path: str, columns: list[str]) -> None:
         return F.when(v.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(v)
 
     line = F.concat_ws(",", *[field(c) for c in columns])
-    df.select("feed_file", "line_no", line.alias("value")).repartition("feed_file").sortWithinPartitions(
-        "feed_file", "line_no"
-    ).write.partitionBy("feed_file").text(path)
+    lines = df.select("feed_file", "line_no", line.alias("value"))
+    headers = df.select("feed_file").distinct().select(
+        "feed_file", F.lit(1).alias("line_no"), F.lit(",".join(columns)).alias("value"))
+    ordered = lines.unionByName(headers).repartition("feed_file").sortWithinPartitions("feed_file", "line_no")
+    ordered.drop("line_no").write.partitionBy("feed_file").text(path)

@@ -37,8 +37,7 @@ def read_csv_checked(spark: SparkSession, path: str, required: list[str]) -> Dat
 def feed_file_name(path: Column) -> Column:
     """A delivery's file name: the ``feed_file=`` folder it sits in, else the file's own name."""
     folder = F.regexp_extract(path, r"/feed_file=([^/]+)/[^/]*$", 1)
-    return F.when(folder != "", F.expr("url_decode(" + "regexp_extract(input_file_name(), '/feed_file=([^/]+)/[^/]*$', 1))")
-                  ).otherwise(F.element_at(F.split(path, "/"), -1)).alias("feed_file")
+    return F.when(folder != "", F.url_decode(folder)).otherwise(F.element_at(F.split(path, "/"), -1)).alias("feed_file")
 
 
 def load_csv_raw(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -50,12 +49,19 @@ def load_csv_raw(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     field is null, a quoted empty field is ``''``.
     """
     files = spark.read.text(path, wholetext=True).select(feed_file_name(F.input_file_name()), F.col("value"))
+    return parse_csv_lines(files, columns)
+
+
+def parse_csv_lines(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Split whole files (``feed_file``, ``value``) into numbered lines and parse each line.
+
+    The header (line 1) is skipped. With a sentinel null marker an unquoted empty
+    field reads as null while a quoted empty field keeps the empty string.
+    """
     lines = files.select(
         "feed_file",
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
     ).filter(F.col("pos") > 0)
-    # With a sentinel null marker an unquoted empty field reads as null while a
-    # quoted empty field keeps the empty string.
     ddl = ", ".join(f"`{c}` string" for c in columns)
     parsed = lines.select(
         "feed_file",
@@ -73,7 +79,7 @@ def export_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def write_feed_files(df: DataFrame, path: str, columns: list[str]) -> None:
+def write_feed_files(df: DataFrame, path: str, columns: list[str], mode: str = "errorifexists") -> None:
     """Write feed lines as CSV text, one folder per ``feed_file``, nulls unquoted, '' quoted."""
     def field(c):
         v = F.col(c)
@@ -86,4 +92,4 @@ def write_feed_files(df: DataFrame, path: str, columns: list[str]) -> None:
     headers = df.select("feed_file").distinct().select(
         "feed_file", F.lit(1).alias("line_no"), F.lit(",".join(columns)).alias("value"))
     ordered = lines.unionByName(headers).repartition("feed_file").sortWithinPartitions("feed_file", "line_no")
-    ordered.drop("line_no").write.partitionBy("feed_file").text(path)
+    ordered.drop("line_no").write.mode(mode).partitionBy("feed_file").text(path)

@@ -9,7 +9,9 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 from tillhouse.plans import model as M
 from tillhouse.sources.raw import raw_layer
+from tillhouse.session import run_folder
 from tillhouse.sources.store import Store
+from tillhouse.sources.tables import TableStore
 
 DIMS = [
     (M.dim_date_star, M.DIM_DATE_STAR_SQL),
@@ -45,8 +47,7 @@ def test_incremental_load_keeps_keys_and_adds_nothing_twice(spark, sf_small):
     fact = loaded["fact_sales"]
     want = duck_for(sf_small).execute(M.RAW_TO_STAR_INCREMENTAL_SQL)
     assert_same_rows(fact.collect(), want.fetchall(), fact.columns)
-    again = M.load_model(full, M.STAR, M.TableStore(spark, f"{fact.inputFiles()[0].rsplit('/', 3)[0]}-again"),
-                         existing=loaded)
+    again = M.load_model(full, M.STAR, TableStore(spark, run_folder(spark, "star-again")), existing=loaded)
     assert again["fact_sales"].count() == fact.count()
     assert again["dim_customer"].count() == loaded["dim_customer"].count()
     joined = again["fact_sales"].join(fact.select("sale_id", F.col("sale_key").alias("k0")), "sale_id")

@@ -38,12 +38,6 @@ def parse_id(c: str | Column) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
-def _part(text: Column, pattern: str, idx: int, default: int | None = None) -> Column:
-    value = F.regexp_extract(text, pattern, idx)
-    number = F.when(value != "", value.try_cast("int"))
-    return number if default is None else F.coalesce(number, F.lit(default))
-
-
 def parse_timestamp(c: str | Column) -> Column:
     """Mixed-format wall-clock timestamp.
 
@@ -52,20 +46,27 @@ def parse_timestamp(c: str | Column) -> Column:
     after a space or ``T`` (the fraction is dropped, a missing time is midnight and
     missing seconds are zero). Any other shape, or an impossible date or time such
     as 31/02 or hour 24, gives null.
+
+    The shape is checked once: a day-first value is rewritten year-first and any
+    other shape becomes null. One ``regexp_extract_all`` then yields every number,
+    and the timestamp is built from them with no further conditionals, so Spark
+    evaluates each pattern once per value.
     """
-    t = strip_blanks(c)
-    day_first = t.rlike(DAY_FIRST)
-    year_first = t.rlike(YEAR_FIRST)
-
-    def pick(day_idx: int, year_idx: int, default: int | None = None) -> Column:
-        return F.when(day_first, _part(t, DAY_FIRST, day_idx, default)).when(
-            year_first, _part(t, YEAR_FIRST, year_idx, default)
-        )
-
-    year, month, day = pick(3, 1), pick(2, 2), pick(1, 3)
-    hour, minute, second = pick(4, 4, 0), pick(5, 5, 0), pick(6, 6, 0)
-    sane = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(sane, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    t = F.btrim(col(c), F.lit(" \t"))
+    canonical = F.when(
+        t.rlike(DAY_FIRST), F.regexp_replace(t, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$3-$2-$1")
+    ).when(t.rlike(YEAR_FIRST), t)
+    numbers = F.regexp_extract_all(canonical, F.lit(r"([0-9]+)"), 1)
+
+    def part(i: int, default: int | None = None) -> Column:
+        value = F.get(numbers, i).try_cast("int")
+        return value if default is None else F.coalesce(value, F.lit(default))
+
+    second = part(5, 0)
+    # make_timestamp would roll a 60th second into the next minute; it is invalid here.
+    return F.try_make_timestamp_ntz(
+        part(0), part(1), part(2), part(3, 0), part(4, 0), F.when(second <= 59, second)
+    )
 
 
 def clean_amount(c: str | Column) -> Column:

@@ -95,6 +95,17 @@ def typed_from_raw(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def stage_typed(t: dict[str, DataFrame], out: TableStore) -> dict[str, DataFrame]:
+    """Write the typed RAW tables once and read them back.
+
+    Parsing text is the costliest per-row work of a load; staging its result means
+    every dimension and the fact read typed columns, and a lost executor recomputes
+    from the staged files rather than re-parsing the RAW text.
+    """
+    written = out.write_all({f"stage_{name}": df for name, df in t.items()})
+    return {name: written[f"stage_{name}"] for name in t}
+
+
 def typed_store(store: Store) -> dict[str, DataFrame]:
     """The store tables as the builders expect them (already typed)."""
     t = {n: store.table(n) for n in ("product_categories", "shop_customers", "store_sales", "stock_levels",
@@ -306,22 +317,30 @@ def dim_region(spark: SparkSession, base: str | Store) -> DataFrame:
 
 # --------------------------------------------------------------------------- loads
 
-def build_dimensions(t: dict[str, DataFrame], model: str, existing: dict[str, DataFrame] | None = None
-                     ) -> dict[str, DataFrame]:
+def dimension_builders(t: dict[str, DataFrame], model: str, existing: dict[str, DataFrame] | None = None) -> dict:
+    """One function per dimension that builds its next state (built lazily, so in parallel)."""
     existing = existing or {}
-    dims = {
-        "dim_date": build_dim_date(t, model),
-        "dim_time": build_dim_time(t, model),
-        "dim_product": build_dim_product(t["catalog_products"], t["product_categories"], existing.get("dim_product")),
-        "dim_customer": build_dim_customer(t["shop_customers"], existing.get("dim_customer")),
-        "dim_payment_method": build_dim_payment_method(t["payment_records"], existing.get("dim_payment_method")),
-        "dim_region": build_dim_region(t["sales_regions"], existing.get("dim_region")),
+
+    def calendar(name, build, key):
+        def run():
+            df = build(t, model)
+            return insert_if_absent(existing[name], df, key) if name in existing else df
+        return run
+
+    return {
+        "dim_date": calendar("dim_date", build_dim_date, "date_key"),
+        "dim_time": calendar("dim_time", build_dim_time, "time_key"),
+        "dim_product": lambda: build_dim_product(t["catalog_products"], t["product_categories"],
+                                                 existing.get("dim_product")),
+        "dim_customer": lambda: build_dim_customer(t["shop_customers"], existing.get("dim_customer")),
+        "dim_payment_method": lambda: build_dim_payment_method(t["payment_records"], existing.get("dim_payment_method")),
+        "dim_region": lambda: build_dim_region(t["sales_regions"], existing.get("dim_region")),
     }
-    for name in ("dim_date", "dim_time"):
-        if name in existing:
-            key = "date_key" if name == "dim_date" else "time_key"
-            dims[name] = insert_if_absent(existing[name], dims[name], key)
-    return dims
+
+
+def build_dimensions(t: dict[str, DataFrame], model: str, existing: dict[str, DataFrame] | None = None
+                     ) -> dict[str, DataFrame]:
+    return {name: build() for name, build in dimension_builders(t, model, existing).items()}
 
 
 def load_model(t: dict[str, DataFrame], model: str, out: TableStore,
@@ -332,8 +351,7 @@ def load_model(t: dict[str, DataFrame], model: str, out: TableStore,
     their rows and keys, new ones continue after the largest key.
     """
     existing = existing or {}
-    dims = build_dimensions(t, model, existing)
-    written = {name: out.write(name, df) for name, df in dims.items()}
+    written = out.write_all(dimension_builders(t, model, existing))
     staged = out.write("fact_sales_unkeyed", unkeyed_facts(t, written, model))
     written["fact_sales"] = out.write("fact_sales", key_facts(staged, existing.get("fact_sales")))
     return written
@@ -361,11 +379,10 @@ def model_checks(tables: dict[str, DataFrame], model: str) -> DataFrame:
 
 def _daily_load(spark: SparkSession, base: str | Store, model: str) -> DataFrame:
     store = store_of(spark, base)
-    raw = raw_layer(store)
-    t = typed_from_raw(raw)
+    out = TableStore(spark, run_folder(spark, f"{model}-daily"))
+    t = stage_typed(typed_from_raw(raw_layer(store)), out)
     if model == OLAP:
         t["store_sales"] = drop_blank(t["store_sales"], ["sale_id", "client_id", "product_id", "sale_date_time"])
-    out = TableStore(spark, run_folder(spark, f"{model}-daily"))
     tables = load_model(t, model, out)
     out.write("load_checks", model_checks({k: v for k, v in tables.items()}, model))
     return tables["fact_sales"]
@@ -440,7 +457,7 @@ def star_to_olap_copy(spark: SparkSession, base: str | Store) -> DataFrame:
     """STAR as the daily load builds it, copied into the OLAP model; returns the OLAP fact."""
     store = store_of(spark, base)
     star_out = TableStore(spark, run_folder(spark, "star-daily"))
-    star = load_model(typed_from_raw(raw_layer(store)), STAR, star_out)
+    star = load_model(stage_typed(typed_from_raw(raw_layer(store)), star_out), STAR, star_out)
     return copy_star_to_olap(spark, star)["fact_sales"]
 
 

@@ -14,7 +14,7 @@ from tillhouse.operators.keys import number_rows
 from tillhouse.operators.merge import add_column, backfill_from_mapping, drop_blank, relabel_members, upsert
 from tillhouse.plans.common import store_of
 from tillhouse.plans.facts import sum_money
-from tillhouse.plans.model import OLAP, STAR, build_dim_region, load_model, typed_from_raw
+from tillhouse.plans.model import OLAP, STAR, build_dim_region, load_model, stage_typed, typed_from_raw
 from tillhouse.plans.quality import reconcile_revenue
 from tillhouse.session import run_folder
 from tillhouse.sources.raw import raw_layer
@@ -42,7 +42,8 @@ def _model_region_totals(t: dict[str, DataFrame], model: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, base: str | Store) -> DataFrame:
     """Revenue and sales per region in the STAR and OLAP models side by side (0 for gaps)."""
-    t = typed_from_raw(raw_layer(store_of(spark, base)))
+    t = stage_typed(typed_from_raw(raw_layer(store_of(spark, base))),
+                    TableStore(spark, run_folder(spark, "compare-models")))
     both = _model_region_totals(t, STAR).unionByName(_model_region_totals(t, OLAP))
     wide = both.groupBy("region_name").pivot("model", [STAR, OLAP]).agg(
         F.first("sales").alias("sales"), F.first("revenue").alias("revenue")
@@ -117,7 +118,7 @@ def rename_and_reload(spark: SparkSession, base: str | Store, relabels: DataFram
     renamed = store.with_table("sales_regions", relabelled)
     out = TableStore(spark, run_folder(spark, "region-reload"))
     out.write("sales_regions", relabelled)
-    t = typed_from_raw(raw_layer(renamed))
+    t = stage_typed(typed_from_raw(raw_layer(renamed)), out)
     star = load_model(t, STAR, TableStore(spark, f"{out.root}/star"))
     load_model(t, OLAP, TableStore(spark, f"{out.root}/olap"))
     out.write("reconcile_revenue", reconcile_revenue(spark, renamed))

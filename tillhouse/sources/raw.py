@@ -16,8 +16,10 @@ from tillhouse.sources.store import STORE_TABLES, Store
 
 def _as_text(field: T.StructField):
     c = F.col(field.name)
-    if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-        # Whole seconds, no zone: the parts are formatted, never shifted.
+    if isinstance(field.dataType, T.TimestampNTZType):
+        # Wall-clock text straight from the value: no session zone is involved.
+        return c.cast("string")
+    if isinstance(field.dataType, T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class TableStore:
@@ -40,6 +40,27 @@ class TableStore:
             self.written.append(name)
         return self.read(name)
 
+    def write_all(self, tables: dict, parallel: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs; return them read back.
+
+        Values are DataFrames or functions returning one (so work done while
+        building a plan, such as sampling key boundaries, also runs in parallel).
+        Small tables leave most executors idle when written one after another;
+        submitting the jobs together lets the scheduler run them side by side.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(self._write_files, name, df) for name, df in tables.items()}
+            for future in futures.values():
+                future.result()
+        for name in tables:
+            if name not in self.written:
+                self.written.append(name)
+        return {name: self.read(name) for name in tables}
+
+    def _write_files(self, name: str, df) -> None:
+        df = df() if callable(df) else df
+        df.write.mode("overwrite" if name in self.written else "errorifexists").parquet(self.path(name))
+
     def empty(self, name: str, like: DataFrame) -> DataFrame:
         """Create ``name`` as an empty table with ``like``'s schema."""
         return self.write(name, like.limit(0))
@@ -77,9 +98,9 @@ def analyze_tables(spark: SparkSession, names: list[str]) -> None:
 class SnapshotStore:
     """Timestamped copies of a table taken before a merge, newest ``keep`` retained.
 
-    Snapshots are written under ``root`` with a sortable name. :meth:`retained`
-    lists the snapshots to keep; copies beyond them that this store wrote itself are
-    marked expired in the returned manifest, and nothing else is touched.
+    Snapshots are written under ``root`` with a sortable name. :meth:`manifest`
+    lists the copies this store took, newest first, marking the newest ``keep`` as
+    kept; nothing is deleted, so expiring old copies stays an explicit decision.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 7):
@@ -118,7 +139,3 @@ def extract_table(spark: SparkSession, url: str, table: str, columns: list[str]
                   .option("upperBound", upper_bound).option("numPartitions", num_partitions))
     df = reader.load()
     return df.select(*columns) if columns else df
-
-
-def with_load_time(df: DataFrame, column: str = "loaded_at") -> DataFrame:
-    return df.withColumn(column, F.current_timestamp())

@@ -47,26 +47,17 @@ def parse_timestamp(c: str | Column) -> Column:
     missing seconds are zero). Any other shape, or an impossible date or time such
     as 31/02 or hour 24, gives null.
 
-    The shape is checked once: a day-first value is rewritten year-first and any
-    other shape becomes null. One ``regexp_extract_all`` then yields every number,
-    and the timestamp is built from them with no further conditionals, so Spark
-    evaluates each pattern once per value.
+    The shape is checked once: a day-first value is rewritten year-first, any
+    other shape becomes null, a fraction of a second is cut off, and the text is
+    cast to ``timestamp_ntz`` (no time zone is involved; an impossible date or time
+    gives null). The expression is one linear chain, so even where Spark cannot
+    share sub-expressions (a pushed-down filter) each pattern runs once per value.
     """
     t = F.btrim(col(c), F.lit(" \t"))
     canonical = F.when(
         t.rlike(DAY_FIRST), F.regexp_replace(t, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$3-$2-$1")
     ).when(t.rlike(YEAR_FIRST), t)
-    numbers = F.regexp_extract_all(canonical, F.lit(r"([0-9]+)"), 1)
-
-    def part(i: int, default: int | None = None) -> Column:
-        value = F.get(numbers, i).try_cast("int")
-        return value if default is None else F.coalesce(value, F.lit(default))
-
-    second = part(5, 0)
-    # make_timestamp would roll a 60th second into the next minute; it is invalid here.
-    return F.try_make_timestamp_ntz(
-        part(0), part(1), part(2), part(3, 0), part(4, 0), F.when(second <= 59, second)
-    )
+    return F.regexp_replace(canonical, r"\.[0-9]+$", "").try_cast("timestamp_ntz")
 
 
 def clean_amount(c: str | Column) -> Column:

@@ -377,6 +377,23 @@ def model_checks(tables: dict[str, DataFrame], model: str) -> DataFrame:
     return report.withColumn("passed", ~F.col("check").startswith("facts_unknown_") | (F.col("count") == 0))
 
 
+def model_kpis(tables: dict[str, DataFrame], model: str) -> DataFrame:
+    """Headline figures of a loaded model: revenue, basket, distinct customers and
+    products, and the date and time ranges its facts cover (one row)."""
+    fact = tables["fact_sales"]
+    date_text = (F.date_format(decode_date_key("date_key"), "yyyy-MM-dd") if model == STAR
+                 else F.col("date_key").cast("string"))
+    time_text_ = decode_time_key("time_key") if model == STAR else F.col("time_key")
+    return fact.agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+        F.coalesce(F.sum("total_amount").cast("double") / F.count(F.lit(1)), F.lit(0.0)).alias("basket"),
+        F.countDistinct("customer_key").alias("customers"),
+        F.countDistinct("product_key").alias("products"),
+        F.concat_ws(" - ", F.min(date_text), F.max(date_text)).alias("date_range"),
+        F.concat_ws(" - ", F.min(time_text_), F.max(time_text_)).alias("time_range"),
+    )
+
+
 def _daily_load(spark: SparkSession, base: str | Store, model: str) -> DataFrame:
     store = store_of(spark, base)
     out = TableStore(spark, run_folder(spark, f"{model}-daily"))
@@ -384,14 +401,15 @@ def _daily_load(spark: SparkSession, base: str | Store, model: str) -> DataFrame
     if model == OLAP:
         t["store_sales"] = drop_blank(t["store_sales"], ["sale_id", "client_id", "product_id", "sale_date_time"])
     tables = load_model(t, model, out)
-    out.write("load_checks", model_checks({k: v for k, v in tables.items()}, model))
+    out.write_all({"load_checks": model_checks(tables, model), "kpis": model_kpis(tables, model)})
     return tables["fact_sales"]
 
 
 def raw_to_star_daily(spark: SparkSession, base: str | Store) -> DataFrame:
     """Daily STAR rebuild from the RAW text layer: dimensions, region, then the fact.
 
-    The run also writes ``load_checks`` (row counts, facts with unknown keys).
+    The run also writes ``load_checks`` (row counts, facts with unknown keys) and
+    ``kpis`` (headline figures of the loaded fact).
     """
     return _daily_load(spark, base, STAR)
 

@@ -359,8 +359,11 @@ def oltp_sync_checks(spark: SparkSession, base: str | Store) -> DataFrame:
     """Store health: table counts and six quality counters; two of them raise alerts.
 
     Alerts (sales without payment, amount mismatches) are reported, never raised.
+    The run also snapshots the stock table, touches stale stock rows and
+    recomputes statistics of the touched table (see :func:`sync_stock`).
     """
     s = store_of(spark, base)
+    sync_stock(spark, s)
     names = [n for n in STORE_TABLES if n != "sales_regions"]
     parts = [_metric(s.table(n), f"rows_{n}") for n in names]
     parts += [
@@ -393,6 +396,19 @@ OLTP_SYNC_CHECKS_SQL = (
 )
 
 
+def sync_stock(spark: SparkSession, store: Store) -> DataFrame:
+    """Snapshot the stock table, stamp stale rows as checked, write it and analyse it."""
+    from tillhouse.plans.staging import touch_stale
+    from tillhouse.session import run_folder
+    from tillhouse.sources.tables import SnapshotStore, TableStore, analyze_path
+
+    root = run_folder(spark, "stock-sync")
+    SnapshotStore(spark, f"{root}/snapshots").take(store.stock_levels, "stock_levels")
+    touched = TableStore(spark, root).write("stock_levels", touch_stale(store.stock_levels))
+    analyze_path(spark, f"{root}/stock_levels")
+    return touched
+
+
 def demo_end_to_end(spark: SparkSession, base: str | Store) -> DataFrame:
     """Validation of the demonstration run: orphans and mismatches are errors.
 

@@ -89,6 +89,17 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def analyze_path(spark: SparkSession, path: str) -> str:
+    """Register a written Parquet folder as a catalog table and compute its statistics.
+
+    Returns the table name; the planner then sizes joins on it from real statistics.
+    """
+    name = f"tillhouse_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    analyze_tables(spark, [name])
+    return name
+
+
 def analyze_tables(spark: SparkSession, names: list[str]) -> None:
     """Recompute statistics of catalog tables so the planner sizes joins correctly."""
     for name in names:

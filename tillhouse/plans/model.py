@@ -353,7 +353,10 @@ def load_model(t: dict[str, DataFrame], model: str, out: TableStore,
     existing = existing or {}
     written = out.write_all(dimension_builders(t, model, existing))
     staged = out.write("fact_sales_unkeyed", unkeyed_facts(t, written, model))
-    written["fact_sales"] = out.write("fact_sales", key_facts(staged, existing.get("fact_sales")))
+    # Sorted by date, then product, inside each file: Parquet min/max statistics then
+    # let date-range and product filters skip most row groups.
+    keyed = key_facts(staged, existing.get("fact_sales")).sortWithinPartitions("date_key", "product_key")
+    written["fact_sales"] = out.write("fact_sales", keyed)
     return written
 
 

@@ -72,6 +72,22 @@ class TableStore:
         return {n: self.read(n) for n in self.written}
 
 
+def init_layer(out: TableStore, schemas: dict[str, str], reset: bool = False) -> dict[str, DataFrame]:
+    """Create a layer's tables (name -> DDL schema) as empty tables unless already written.
+
+    With ``reset`` every table is emptied, facts (names starting ``fact``) first,
+    then dimensions, so no moment shows facts without their dimensions.
+    """
+    order = sorted(schemas, key=lambda n: (not n.startswith("fact"), n))
+    tables = {}
+    for name in order:
+        if reset or name not in out.written:
+            tables[name] = out.write(name, out.spark.createDataFrame([], schemas[name]))
+        else:
+            tables[name] = out.read(name)
+    return tables
+
+
 def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
     """Full refresh: write ``df`` as a new version of table ``name`` under ``root``.
 

@@ -18,9 +18,16 @@ from pyspark.sql import types as T
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+#: Most buckets one numbering uses; the offset table it broadcasts has one row per bucket.
+MAX_BUCKETS = 8192
+#: Quantile error of the bucket boundaries. Boundaries only balance the buckets
+#: (exactness comes from the offsets), so a coarse sketch is enough.
+BOUNDARY_ERROR = 0.01
+
+
 def _bucket_count(df: DataFrame) -> int:
-    """One bucket per shuffle partition, at most 1024 (the offset table stays tiny)."""
-    return max(1, min(1024, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))))
+    """One bucket per shuffle partition, at most :data:`MAX_BUCKETS`."""
+    return max(1, min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))))
 
 
 def _bucket_expr(df: DataFrame, column: str, buckets: int, descending: bool) -> Column:
@@ -30,7 +37,7 @@ def _bucket_expr(df: DataFrame, column: str, buckets: int, descending: bool) ->
         # Text keys (such as payment-method labels) keep one ordered bucket.
         return F.lit(0)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(column, probs, 0.001) if b is not None))
+    bounds = sorted(set(b for b in df.approxQuantile(column, probs, BOUNDARY_ERROR) if b is not None))
     if not bounds:
         return F.lit(0)
     value = F.col(column).cast("double")
@@ -80,7 +87,7 @@ def number_rows(
     local = keyed.withColumn("_local", numbering.over(within))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket (at most 1,026), so the offsets are always small enough to broadcast.
+    # One row per bucket (at most MAX_BUCKETS + 2), so the offsets are always small enough to broadcast.
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (

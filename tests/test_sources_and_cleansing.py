@@ -63,3 +63,23 @@ def test_cleansing_raise_and_reject(spark):
     assert sorted(r.id for r in kept.collect()) == [1, 2, 7]
     assert [r.reason for r in rejected.collect()] == ["id"]
     assert kept.filter(F.col("method") == "PAYPAL").count() == 1
+
+
+def test_line_numbers_are_exact_when_files_split(spark, tmp_path):
+    from tillhouse.sources.csv_files import load_csv_raw
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, n in (("a.csv", 400), ("b.csv", 3)):
+        lines = ["id,label"] + [f"{i}," + ('""' if i % 5 == 0 else f"x{i}") for i in range(2, n + 2)]
+        (folder / name).write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        rows = load_csv_raw(spark, str(folder), ["id", "label"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 403
+    assert all(int(r.id) == r.line_no for r in rows)
+    assert all((r.label == "") == (r.line_no % 5 == 0) for r in rows)
+    assert {r.feed_file for r in rows} == {"a.csv", "b.csv"}

@@ -2,12 +2,13 @@
 
 A payment file has a header line and seven text columns. An unquoted empty field
 is null and a quoted empty field (``""``) is the empty string; the verbatim load
-keeps the two apart. Columns are read as text, never with schema inference.
+keeps the two apart. Columns are read as text, never with schema inference, and
+files are read as splittable text so no file has to fit in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,32 +41,59 @@ def feed_file_name(path: Column) -> Column:
     return F.when(folder != "", F.url_decode(folder)).otherwise(F.element_at(F.split(path, "/"), -1)).alias("feed_file")
 
 
+def file_lines(lines: DataFrame) -> DataFrame:
+    """Lines of a text read with where they came from: ``path``, ``block``, ``pos``, ``value``.
+
+    ``lines`` must come straight from a text file scan (batch or micro-batch), so
+    the file metadata columns resolve. Files stay splittable: a large file is read
+    by many tasks, one per block.
+    """
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers per file, without gathering any file into one task.
+
+    Lines of one block are contiguous in one task, so their positions increase in
+    file order. Each block's line count and first position (one row per block)
+    give, through a running sum over the blocks of a file, the number of lines
+    before the block.
+    """
+    blocks = lines.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("path", "block", "first_pos", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(offsets, ["path", "block"])
+    return numbered.select(
+        feed_file_name(F.col("path")),
+        (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def load_csv_raw(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Load CSV lines verbatim by position after the header, with file name and line number.
 
-    Each file is read whole and split into lines, so every line keeps its number in
-    its file (the header is line 1) and one file's lines stay in one task; many
-    files spread over many tasks. ``from_csv`` parses each line: an unquoted empty
-    field is null, a quoted empty field is ``''``.
+    Files are read as splittable text, numbered exactly (see :func:`number_lines`),
+    and each line is parsed with ``from_csv``: an unquoted empty field is null, a
+    quoted empty field is ``''``. Values may not span lines.
     """
-    files = spark.read.text(path, wholetext=True).select(feed_file_name(F.input_file_name()), F.col("value"))
-    return parse_csv_lines(files, columns)
+    return parse_csv_lines(number_lines(file_lines(spark.read.text(path))), columns)
 
 
-def parse_csv_lines(files: DataFrame, columns: list[str]) -> DataFrame:
-    """Split whole files (``feed_file``, ``value``) into numbered lines and parse each line.
+def parse_csv_lines(numbered: DataFrame, columns: list[str]) -> DataFrame:
+    """Parse numbered lines (``feed_file``, ``line_no``, ``line``); the header, line 1, is skipped.
 
-    The header (line 1) is skipped. With a sentinel null marker an unquoted empty
-    field reads as null while a quoted empty field keeps the empty string.
+    With a sentinel null marker an unquoted empty field reads as null while a
+    quoted empty field keeps the empty string.
     """
-    lines = files.select(
-        "feed_file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
-    ).filter(F.col("pos") > 0)
     ddl = ", ".join(f"`{c}` string" for c in columns)
-    parsed = lines.select(
-        "feed_file",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+    parsed = numbered.filter(F.col("line_no") > 1).select(
+        "feed_file", "line_no",
         F.from_csv("line", ddl, {"mode": "PERMISSIVE", "nullValue": "\u0001"}).alias("row"),
     )
     return parsed.select("feed_file", "line_no", *[F.col(f"row.{c}").alias(c) for c in columns])

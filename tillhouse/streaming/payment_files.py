@@ -4,8 +4,8 @@ Structured Streaming's file source remembers which files it has taken (by path)
 in its checkpoint, so a file is picked up once, by its new name; a file rewritten
 in place is not read again. Each micro-batch runs in ``foreachBatch``:
 
-1. split the batch's files into numbered lines and clean them (the rules of the
-   batch load);
+1. number the batch's lines within their files (files stay splittable) and clean
+   them with the rules of the batch load;
 2. merge them into the payment state. Every stored row carries the (file, line)
    that last set it, and the merge keeps, per payment id, the row with the
    greatest (file, line), so a replayed batch or a file arriving late changes
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.plans.payments import PAYMENT_COLUMNS, clean_lines
-from tillhouse.sources.csv_files import feed_file_name, parse_csv_lines
+from tillhouse.sources.csv_files import number_lines, parse_csv_lines
 
 PROVENANCE = ["set_by_file", "set_by_line"]
 
@@ -65,9 +65,13 @@ class PaymentState:
     def payments(self) -> DataFrame:
         return self.current().select(*PAYMENT_COLUMNS)
 
-    def apply(self, files: DataFrame, epoch: int) -> None:
-        """Clean the files' lines, merge them into the state and publish a new version."""
-        lines = parse_csv_lines(files, PAYMENT_COLUMNS)
+    def apply(self, lines: DataFrame, epoch: int) -> None:
+        """Clean a batch of file lines, merge them into the state and publish a new version.
+
+        ``lines`` holds ``path``, ``block`` and ``value`` from the file scan.
+        """
+        positioned = lines.withColumn("pos", F.monotonically_increasing_id())
+        lines = parse_csv_lines(number_lines(positioned), PAYMENT_COLUMNS)
         clean = clean_lines(lines).select(
             *PAYMENT_COLUMNS, F.col("feed_file").alias("set_by_file"), F.col("line_no").alias("set_by_line"))
         merged = latest_per_key(self.current().unionByName(clean), ["payment_id"], PROVENANCE)
@@ -86,10 +90,11 @@ def start_payment_stream(spark: SparkSession, source_dir: str, state: PaymentSta
     batches of ``max_files_per_trigger`` when given), commits each batch to the
     checkpoint and ends, so a scheduler can run it once per delivery window.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(source_dir).select(feed_file_name(F.input_file_name()), F.col("value"))
+    files = reader.load(source_dir).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         state.apply(batch, epoch)

@@ -42,8 +42,9 @@ def _model_region_totals(t: dict[str, DataFrame], model: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, base: str | Store) -> DataFrame:
     """Revenue and sales per region in the STAR and OLAP models side by side (0 for gaps)."""
-    t = stage_typed(typed_from_raw(raw_layer(store_of(spark, base))),
-                    TableStore(spark, run_folder(spark, "compare-models")))
+    needed = ("store_sales", "shop_customers", "catalog_products", "sales_regions")
+    typed = typed_from_raw(raw_layer(store_of(spark, base)))
+    t = stage_typed({n: typed[n] for n in needed}, TableStore(spark, run_folder(spark, "compare-models")))
     both = _model_region_totals(t, STAR).unionByName(_model_region_totals(t, OLAP))
     wide = both.groupBy("region_name").pivot("model", [STAR, OLAP]).agg(
         F.first("sales").alias("sales"), F.first("revenue").alias("revenue")

@@ -35,7 +35,8 @@ def extract_to_raw(spark: SparkSession, store: Store, out: TableStore, strict: b
     orphan keys; the report is written as ``raw_checks``. With ``strict`` a failing
     report raises after every check has been reported.
     """
-    raw = {name: out.write(f"{name}_raw", stage_as_text(store.table(name))) for name in STORE_TABLES}
+    written = out.write_all({f"{name}_raw": stage_as_text(store.table(name)) for name in STORE_TABLES})
+    raw = {name: written[f"{name}_raw"] for name in STORE_TABLES}
     counts = reduce(DataFrame.unionByName, [
         one_row_join(store.table(n).agg(F.count(F.lit(1)).alias("source")),
                      raw[n].agg(F.count(F.lit(1)).alias("raw"))).select(

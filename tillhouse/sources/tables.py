@@ -72,6 +72,13 @@ class TableStore:
         return {n: self.read(n) for n in self.written}
 
 
+def run_concurrently(*steps, parallel: int = 4) -> list:
+    """Run independent steps (each one or more Spark jobs) side by side; return their results."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(steps)))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def init_layer(out: TableStore, schemas: dict[str, str], reset: bool = False) -> dict[str, DataFrame]:
     """Create a layer's tables (name -> DDL schema) as empty tables unless already written.
 

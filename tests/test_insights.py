@@ -114,3 +114,11 @@ def test_ab_comparison_matches_brute_force(spark, sf_small):
     z = rpc / np.sqrt(a["sum"].var(ddof=1) / len(a) + b["sum"].var(ddof=1) / len(b))
     assert np.isclose(got.loc["revenue_per_customer", "statistic"], z)
     assert ((got["p_value"] >= 0) & (got["p_value"] <= 1)).all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stock_cover_matches_sql(spark, folder):
+    path = f"{data_root()}/{folder}"
+    got = I.stock_cover_days(spark, path)
+    want = duck_for(path).execute(I.STOCK_COVER_DAYS_SQL)
+    assert_same_rows(got.collect(), want.fetchall(), got.columns)

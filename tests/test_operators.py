@@ -81,3 +81,13 @@ def test_small_schema_operators(spark):
     assert sorted(r.label for r in relabelled.collect()) == [" x ", "two", "two", "y"]
     aligned = MG.align_to_schema(df, spark.createDataFrame([], "label string, other bigint").schema)
     assert aligned.columns == ["label", "other"]
+
+
+def test_running_max_before_equals_window(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.randint(0, 10_000)) for i in rng.sample(range(100_000), 700)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(4)
+    got = {r.k: r.m for r in K.running_max_before(df, "k", "v", "m", buckets=6).collect()}
+    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    want = {r.k: r.m for r in df.withColumn("m", F.max("v").over(w)).collect()}
+    assert got == want

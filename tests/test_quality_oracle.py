@@ -46,3 +46,11 @@ def test_raise_on_failure_reports_every_failing_check(spark, sf_small):
             assert name in str(err.value)
     else:
         assert Q.raise_on_failure(report) is report
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_late_entered_sales_matches_sql(spark, folder):
+    path = f"{data_root()}/{folder}"
+    got = Q.late_entered_sales(spark, path)
+    want = duck_for(path).execute(Q.LATE_ENTERED_SALES_SQL)
+    assert_same_rows(got.collect(), want.fetchall(), got.columns)

@@ -19,7 +19,7 @@ JOBS = {
         (quality, ["payments_by_status", "validate_layer", "reconcile_revenue", "region_coverage", "table_counts",
                    "orphan_counts", "constraint_violations", "payment_integrity", "products_without_stock",
                    "sales_without_payment", "amount_mismatches", "low_stock_products", "oltp_sync_checks",
-                   "demo_end_to_end"]),
+                   "demo_end_to_end", "late_entered_sales"]),
         (model, ["dim_date_star", "dim_time_star", "dim_date_olap", "dim_time_olap", "dim_customer", "dim_product",
                  "dim_payment_method", "dim_region", "raw_to_star_daily", "raw_to_olap_daily", "star_to_olap_copy"]),
         (payments, ["clean_payment_feed", "feed_rejects", "parse_feed_timestamps", "parse_feed_amounts",
@@ -29,7 +29,7 @@ JOBS = {
         (regions, ["compare_models", "region_column_rollout"]),
         (staging, ["oltp_to_raw_daily", "touch_stale_inventory"]),
         (insights, ["sales_cube", "approx_distinct_buyers", "rfm_segments", "daily_revenue_forecast",
-                    "ab_test_comparison"]),
+                    "ab_test_comparison", "stock_cover_days"]),
     ]
     for name in names
 }

@@ -115,3 +115,27 @@ def assign_surrogate_keys(
     fresh = incoming.join(existing.select(natural_key), natural_key, "left_anti")
     top = existing.agg(F.max(key_col)).first()[0] or 0
     return number_rows(fresh, natural_key, key_col, start=int(top) + 1)
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                       buckets: int | None = None) -> DataFrame:
+    """Add ``out_col``: the maximum of ``value_col`` over all rows earlier in ``order_col``.
+
+    Equals ``max(value) OVER (ORDER BY order_col ROWS BETWEEN UNBOUNDED PRECEDING AND
+    1 PRECEDING)`` without moving every row into one task: each quantile bucket takes
+    its own running maximum, and a running maximum over the per-bucket maxima (one
+    row per bucket, broadcast) carries in what earlier buckets saw. ``order_col``
+    should be unique and non-null.
+    """
+    buckets = buckets or _bucket_count(df)
+    keyed = df.withColumn("_bucket", _bucket_expr(df, order_col, buckets, False))
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_local", F.max(value_col).over(within))
+    tops = keyed.groupBy("_bucket").agg(F.max(value_col).alias("_top"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select("_bucket", F.max("_top").over(earlier).alias("_carried"))
+    return (
+        local.join(F.broadcast(carried), "_bucket")
+        .withColumn(out_col, F.greatest("_local", "_carried"))
+        .drop("_bucket", "_local", "_carried")
+    )

@@ -251,3 +251,39 @@ def ab_test_comparison(spark: SparkSession, base: str | Store, experiment: str =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --------------------------------------------------------------------------- stock cover
+
+def stock_cover_days(spark: SparkSession, base: str | Store, window_days: int = 28) -> DataFrame:
+    """Days of stock left per stocked product at its recent selling rate.
+
+    The rate is the product's units over the last ``window_days`` days of sales
+    (ending on the latest sale date), divided by ``window_days``. cover_days is
+    stock over that rate; null when the product sold nothing in the window.
+    """
+    store = store_of(spark, base)
+    facts = sales_facts(store).select("product_id", F.col("sale_date_time").cast("date").alias("d"), "quantity")
+    bounds = facts.agg(F.date_sub(F.max("d"), window_days - 1).alias("from_day"))
+    recent = with_scalars(facts, bounds).filter(F.col("d") >= F.col("from_day"))
+    rate = recent.groupBy("product_id").agg((F.sum("quantity") / F.lit(float(window_days))).alias("daily_units"))
+    stock = store.stock_levels.select("product_id", "stock_quantity").join(
+        store.catalog_products.select("product_id", "name"), "product_id")
+    return stock.join(rate, "product_id", "left").select(
+        "product_id", "name", "stock_quantity",
+        F.coalesce(F.col("daily_units"), F.lit(0.0)).alias("daily_units"),
+        (F.col("stock_quantity") / F.col("daily_units")).alias("cover_days"),
+    ).orderBy(F.col("cover_days").asc_nulls_last(), "product_id")
+
+
+STOCK_COVER_DAYS_SQL = """
+WITH f AS (
+    SELECT s.product_id, s.sale_date_time::DATE AS d, s.quantity FROM store_sales s
+    WHERE s.client_id IN (SELECT client_id FROM shop_customers)
+      AND s.product_id IN (SELECT product_id FROM catalog_products)),
+r AS (SELECT product_id, sum(quantity) / 28.0 AS daily_units FROM f
+      WHERE d >= (SELECT max(d) FROM f) - 27 GROUP BY 1)
+SELECT k.product_id, p.name, k.stock_quantity, coalesce(r.daily_units, 0.0) AS daily_units,
+       k.stock_quantity / r.daily_units AS cover_days
+FROM stock_levels k JOIN catalog_products p ON k.product_id = p.product_id
+LEFT JOIN r ON r.product_id = k.product_id"""

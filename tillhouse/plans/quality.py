@@ -501,3 +501,39 @@ SELECT (SELECT count(region_id) FROM store_sales) AS sales_with_region,
         WHERE s.client_id IN (SELECT client_id FROM shop_customers)
           AND s.product_id IN (SELECT product_id FROM catalog_products)
           AND (s.region_id IS NULL OR s.region_id NOT IN (SELECT region_id FROM sales_regions))) AS facts_without_region"""
+
+
+# --------------------------------------------------------------------------- entry order
+
+def late_entered_sales(spark: SparkSession, base: str | Store) -> DataFrame:
+    """Sales keyed in after a sale with a later date (sale ids follow entry order), per month.
+
+    A sale is late when an earlier-entered sale (smaller id) has a later
+    ``sale_date_time``; its delay is the gap to the latest such time, in days. One
+    row per month of the late sales' dates: late_sales, avg_days_late, max_days_late.
+    The running maximum in id order is computed bucket by bucket, not in one task.
+    """
+    from tillhouse.operators.keys import running_max_before
+
+    sales = store_of(spark, base).store_sales.select("sale_id", "sale_date_time").filter(
+        F.col("sale_id").isNotNull() & F.col("sale_date_time").isNotNull())
+    seen = running_max_before(sales, "sale_id", "sale_date_time", "latest_before")
+    # Wall-clock difference, computed without any time zone.
+    late = seen.filter(F.col("sale_date_time") < F.col("latest_before")).withColumn(
+        "days_late", F.timestamp_diff("SECOND", F.col("sale_date_time"), F.col("latest_before")) / 86400.0)
+    return late.groupBy(F.trunc(F.col("sale_date_time").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("late_sales"),
+        F.avg("days_late").alias("avg_days_late"),
+        F.max("days_late").alias("max_days_late"),
+    ).orderBy("month")
+
+
+LATE_ENTERED_SALES_SQL = """
+WITH s AS (
+    SELECT sale_id, sale_date_time,
+           max(sale_date_time) OVER (ORDER BY sale_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+    FROM store_sales WHERE sale_id IS NOT NULL AND sale_date_time IS NOT NULL),
+l AS (SELECT *, epoch(before - sale_date_time) / 86400.0 AS days_late FROM s WHERE sale_date_time < before)
+SELECT date_trunc('month', sale_date_time)::DATE AS month, count(*) AS late_sales,
+       avg(days_late) AS avg_days_late, max(days_late) AS max_days_late
+FROM l GROUP BY 1"""

@@ -10,9 +10,13 @@ in place is not read again. Each micro-batch runs in ``foreachBatch``:
    that last set it, and the merge keeps, per payment id, the row with the
    greatest (file, line), so a replayed batch or a file arriving late changes
    nothing it should not;
-3. write the merged state as a new version folder and append that version to a
+3. write only the touched part of the state as a new version and append it to a
    manifest table. A version not yet in the manifest is never read, so a crash
    mid-batch leaves the previous state current and the replay writes it again.
+
+The state is kept in ranges of payment ids. Ids follow payment time, so a
+delivery touches the few most recent ranges: a batch rewrites those ranges, not
+the whole table, and the manifest keeps pointing at the untouched ones.
 """
 
 from __future__ import annotations
@@ -29,57 +33,99 @@ from tillhouse.plans.payments import PAYMENT_COLUMNS, clean_lines
 from tillhouse.sources.csv_files import number_lines, parse_csv_lines
 
 PROVENANCE = ["set_by_file", "set_by_line"]
+STATE_COLUMNS = PAYMENT_COLUMNS + PROVENANCE
+#: Payment ids per state range.
+DEFAULT_RANGE_WIDTH = 1_000_000
 
 
 class PaymentState:
-    """Versions of the payment table under ``root`` and the manifest naming them."""
+    """The payment table as id ranges under ``root``, and the manifest naming each range's files.
+
+    The manifest has one row per (batch, range) written: ``epoch``, ``range_id``,
+    ``path`` and ``written_at``. A range's current files are those of its latest row.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame, range_width: int = DEFAULT_RANGE_WIDTH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.select(*PAYMENT_COLUMNS)
+        self.range_width = range_width
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
-    def _latest_version(self) -> str | None:
+    def _range_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("range_id", F.call_function("div", F.col("payment_id"), F.lit(self.range_width)))
+
+    def _manifest(self) -> DataFrame | None:
         try:
-            manifest = self.spark.read.parquet(self.manifest_path)
+            return self.spark.read.parquet(self.manifest_path)
         except AnalysisException as err:
-            # Before the first batch there is no manifest: the base table is current.
+            # Before the first batch there is no manifest.
             if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        row = manifest.orderBy(F.col("epoch").desc(), F.col("written_at").desc()).select("path").first()
-        return row["path"] if row else None
+
+    def _latest_paths(self, ranges: DataFrame | None = None) -> list[str]:
+        """Current file folder of every range (or of the given ranges); one row per range."""
+        manifest = self._manifest()
+        if manifest is None:
+            return []
+        latest = manifest.groupBy("range_id").agg(
+            F.max(F.struct("epoch", "written_at", "path")).alias("last")).select("range_id", "last.path")
+        if ranges is not None:
+            latest = latest.join(ranges, "range_id", "left_semi")
+        return [r["path"] for r in latest.collect()]
+
+    def _publish(self, rows: DataFrame, epoch: int) -> None:
+        version = f"{self.root}/version-{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        self._range_of(rows).select(*STATE_COLUMNS, "range_id").write.partitionBy("range_id").parquet(version)
+        written = self.spark.read.parquet(version).select("range_id").distinct()
+        entries = written.select(
+            F.lit(epoch).cast("long").alias("epoch"), "range_id",
+            F.concat(F.lit(f"{version}/range_id="), F.col("range_id").cast("string")).alias("path"),
+            F.current_timestamp().alias("written_at"))
+        entries.write.mode("append").parquet(self.manifest_path)
+
+    def _base_state(self) -> DataFrame:
+        """The base table with empty provenance (rows never restated by a file)."""
+        return self.base.select(*PAYMENT_COLUMNS, F.lit(None).cast("string").alias("set_by_file"),
+                                F.lit(None).cast("int").alias("set_by_line"))
+
+    def _ensure_initialised(self) -> None:
+        if self._manifest() is None:
+            # Version -1: the base table, split into id ranges once.
+            self._publish(self._base_state(), -1)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self._base_state().schema)
+        return self.spark.read.parquet(*paths).select(*STATE_COLUMNS)
 
     def current(self) -> DataFrame:
         """The payment table with provenance columns (null for rows never restated)."""
-        path = self._latest_version()
-        if path is None:
-            return self.base.select(*PAYMENT_COLUMNS, *[F.lit(None).cast(t).alias(c)
-                                                        for c, t in zip(PROVENANCE, ["string", "int"])])
-        return self.spark.read.parquet(path)
+        self._ensure_initialised()
+        return self._read(self._latest_paths())
 
     def payments(self) -> DataFrame:
         return self.current().select(*PAYMENT_COLUMNS)
 
     def apply(self, lines: DataFrame, epoch: int) -> None:
-        """Clean a batch of file lines, merge them into the state and publish a new version.
+        """Clean a batch of file lines, merge them into their id ranges and publish them.
 
         ``lines`` holds ``path``, ``block`` and ``value`` from the file scan.
         """
+        self._ensure_initialised()
         positioned = lines.withColumn("pos", F.monotonically_increasing_id())
-        lines = parse_csv_lines(number_lines(positioned), PAYMENT_COLUMNS)
-        clean = clean_lines(lines).select(
+        parsed = parse_csv_lines(number_lines(positioned), PAYMENT_COLUMNS)
+        clean = clean_lines(parsed).select(
             *PAYMENT_COLUMNS, F.col("feed_file").alias("set_by_file"), F.col("line_no").alias("set_by_line"))
-        merged = latest_per_key(self.current().unionByName(clean), ["payment_id"], PROVENANCE)
-        path = f"{self.root}/version-{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        merged.select(*PAYMENT_COLUMNS, *PROVENANCE).write.parquet(path)
-        entry = self.spark.createDataFrame([(epoch, path)], "epoch long, path string").withColumn(
-            "written_at", F.current_timestamp())
-        entry.write.mode("append").parquet(self.manifest_path)
+        clean = self._range_of(clean)
+        touched = clean.select("range_id").distinct()
+        previous = self._read(self._latest_paths(touched))
+        merged = latest_per_key(previous.unionByName(clean.select(*STATE_COLUMNS)), ["payment_id"], PROVENANCE)
+        self._publish(merged, epoch)
 
 
 def start_payment_stream(spark: SparkSession, source_dir: str, state: PaymentState, checkpoint: str,

@@ -90,8 +90,12 @@ SELECT payment_id, sale_id, client_id, payment_date, amount, method, status FROM
 
 def touch_stale(stock: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stamp ``as_of`` on stock rows last updated strictly more than a day before it."""
-    stale = F.col("updated_at") < F.lit(as_of - dt.timedelta(days=1))
-    return stock.withColumn("updated_at", F.when(stale, F.lit(as_of)).otherwise(F.col("updated_at")))
+    def wall_clock(moment: dt.datetime):
+        # A zone-free literal: a Python datetime would become a zoned timestamp.
+        return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+    stale = F.col("updated_at") < wall_clock(as_of - dt.timedelta(days=1))
+    return stock.withColumn("updated_at", F.when(stale, wall_clock(as_of)).otherwise(F.col("updated_at")))
 
 
 def touch_stale_inventory(spark: SparkSession, base: str | Store) -> DataFrame:

@@ -38,6 +38,7 @@ def test_kept_plus_rejected_is_every_line(spark, odd_dir):
     assert P.clean_lines(feed).count() + P.reject_lines(feed).count() == feed.count()
 
 
+# Amount texts made up for the test, dirty on purpose.
 AMOUNTS = [
     ("3,998", Decimal("4.00"), Decimal("4.00")),
     ("1,500", Decimal("1.50"), Decimal("1.50")),
@@ -60,6 +61,7 @@ def test_amount_parsers(spark):
     assert [tuple(r) for r in got] == [(c, p) for _, c, p in AMOUNTS]
 
 
+# Date texts made up for the test, including impossible ones.
 STAMPS = [
     ("26/03/2023 02:30", dt.datetime(2023, 3, 26, 2, 30)),
     ("2023-01-03 10:10:00", dt.datetime(2023, 1, 3, 10, 10)),

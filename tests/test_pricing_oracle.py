@@ -33,7 +33,8 @@ def test_pricing_matches_sql(spark, job, sql, folder):
 def test_history_rules_on_built_rows(spark):
     products = spark.createDataFrame(
         [(1, Decimal("19.99")), (2, Decimal("100.00"))], "product_id bigint, price decimal(10,2)")
-    # Two changes on one day (the later recorded wins), one on the opening day, one for an unknown product.
+    # Price changes made up for the test: two on one day (the later recorded wins), one on the
+    # opening day, one for an unknown product.
     changes = spark.createDataFrame([
         (10, 1, Decimal("20.00"), dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 9)),
         (11, 1, Decimal("25.00"), dt.date(2024, 3, 1), dt.datetime(2024, 3, 2, 9)),

@@ -16,6 +16,7 @@ from tillhouse.sources.tables import TableStore, append_table, init_layer, repla
 
 def test_export_then_checked_read(spark):
     folder = run_folder(spark, "csv")
+    # A payment made up for the test.
     rows = spark.createDataFrame(
         [(1, dt.datetime(2025, 4, 1, 9, 45), Decimal("39.98"), "extra")],
         "payment_id bigint, payment_date timestamp_ntz, amount decimal(10,2), note string")
@@ -69,6 +70,7 @@ def test_line_numbers_are_exact_when_files_split(spark, tmp_path):
     from tillhouse.sources.csv_files import load_csv_raw
 
     folder = tmp_path / "files"
+    # Files made up for the test: every fifth label is a quoted empty field.
     folder.mkdir()
     for name, n in (("a.csv", 400), ("b.csv", 3)):
         lines = ["id,label"] + [f"{i}," + ('""' if i % 5 == 0 else f"x{i}") for i in range(2, n + 2)]

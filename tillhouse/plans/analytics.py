@@ -26,7 +26,9 @@ from tillhouse.functions.labels import full_name, upper_trim
 from tillhouse.operators.keys import number_rows
 from tillhouse.plans.common import one_row_join, round_ratio, store_of
 from tillhouse.plans.facts import basket, label_regions, money, sales_facts, sum_money
+from tillhouse.session import run_folder
 from tillhouse.sources.store import Store
+from tillhouse.sources.tables import TableStore
 
 # The fact as SQL: sales whose client and product exist.
 FACTS_CTE = """facts AS (
@@ -90,8 +92,19 @@ ORDER BY revenue DESC, region_name"""
 
 
 def region_chart_data(spark: SparkSession, base: str | Store) -> DataFrame:
-    """Per region group: sales, revenue and their shares of the listed totals (chart data)."""
-    totals = _region_totals(store_of(spark, base), keep_unknown=True)
+    """Per region group: sales, revenue and their shares of the listed totals (chart data).
+
+    The run also writes the other chart inputs beside it: the daily series per
+    region and the STAR against OLAP comparison per region.
+    """
+    from tillhouse.plans.regions import compare_models
+
+    store = store_of(spark, base)
+    TableStore(spark, run_folder(spark, "region-charts")).write_all({
+        "region_daily_sales": lambda: region_daily_sales(spark, store),
+        "model_comparison": lambda: compare_models(spark, store),
+    })
+    totals = _region_totals(store, keep_unknown=True)
     everything = Window.partitionBy()
     return totals.select(
         "region_name",
@@ -304,10 +317,19 @@ REGION_PERFORMANCE_SQL = _PERF_SQL + "\nFROM p"
 
 
 def region_analysis_report(spark: SparkSession, base: str | Store) -> DataFrame:
-    """Regional report: rank, share, tier, basket class and a 50-point revenue index."""
+    """Regional report: rank, share, tier, basket class and a 50-point revenue index.
+
+    The run also writes the report's other sections: the top three products of each
+    region and the gap between the best and the worst region.
+    """
     from tillhouse.plans.common import floor_ratio
 
-    perf = _performance(store_of(spark, base))
+    store = store_of(spark, base)
+    TableStore(spark, run_folder(spark, "region-report")).write_all({
+        "top_products_per_region": lambda: top_products_per_region(spark, store),
+        "region_gap": lambda: region_gap(spark, store),
+    })
+    perf = _performance(store)
     return perf.withColumn("revenue_index", floor_ratio("revenue", "_top", 50).cast("int")).drop("_top").orderBy(
         "position"
     )

@@ -412,10 +412,19 @@ def sync_stock(spark: SparkSession, store: Store) -> DataFrame:
 def demo_end_to_end(spark: SparkSession, base: str | Store) -> DataFrame:
     """Validation of the demonstration run: orphans and mismatches are errors.
 
-    Products without a stock row are a warning. The counts and summary that the run
-    prints come from :func:`table_counts` and the source summary report.
+    Products without a stock row are a warning. The run also writes the table
+    counts and the source summary beside the checks; :func:`raise_on_failure` on
+    the returned table fails a run whose error checks do not pass.
     """
+    from tillhouse.plans.analytics import source_summary
+    from tillhouse.session import run_folder
+    from tillhouse.sources.tables import TableStore
+
     s = store_of(spark, base)
+    TableStore(spark, run_folder(spark, "demo")).write_all({
+        "table_counts": lambda: table_counts(spark, s, [n for n in STORE_TABLES if n != "sales_regions"]),
+        "source_summary": lambda: source_summary(spark, s),
+    })
     names = [n for n in STORE_TABLES if n != "sales_regions"]
     empties = _unioned([_metric(s.table(n), n) for n in names]).agg(
         F.count_if(F.col("value") == 0).cast("bigint").alias("count")

@@ -11,6 +11,9 @@ a bucket and every earlier bucket holds only smaller (or, descending, larger) va
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,32 +33,29 @@ def _bucket_count(df: DataFrame) -> int:
     return max(1, min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))))
 
 
-def _bucket_expr(df: DataFrame, column: str, buckets: int, descending: bool) -> Column:
-    """Bucket index that never decreases along the requested order."""
+def _with_bucket(df: DataFrame, column: str, buckets: int, descending: bool) -> DataFrame:
+    """Add ``_bucket``: an index that never decreases along the requested order.
+
+    Boundaries are approximate quantiles of ``column``; the lookup is Spark ML's
+    ``Bucketizer``, a binary search over the boundaries inside the JVM, so the
+    per-row cost and the plan size stay small however many buckets there are.
+    """
     dtype = df.schema[column].dataType
     if buckets <= 1 or not isinstance(dtype, _NUMERIC):
         # Text keys (such as payment-method labels) keep one ordered bucket.
-        return F.lit(0)
+        return df.withColumn("_bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(column, probs, BOUNDARY_ERROR) if b is not None))
+    bounds = sorted(set(b for b in df.approxQuantile(column, probs, BOUNDARY_ERROR)
+                        if b is not None and not math.isnan(b) and not math.isinf(b)))
     if not bounds:
-        return F.lit(0)
-    value = F.col(column).cast("double")
-    ascending = _count_below(value, bounds, 0)
-    return (F.lit(len(bounds)) - ascending) if descending else ascending
-
-
-def _count_below(value: Column, bounds: list[float], base: int) -> Column:
-    """Number of ``bounds`` strictly below ``value``, as a balanced comparison tree.
-
-    Each row makes about log2(len(bounds)) comparisons instead of one per bound.
-    """
-    if not bounds:
-        return F.lit(base)
-    mid = len(bounds) // 2
-    return F.when(value > F.lit(bounds[mid]), _count_below(value, bounds[mid + 1:], base + mid + 1)).otherwise(
-        _count_below(value, bounds[:mid], base)
-    )
+        return df.withColumn("_bucket", F.lit(0))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_bucket_value", outputCol="_bucket_index",
+                            handleInvalid="keep")
+    keyed = bucketizer.transform(df.withColumn("_bucket_value", F.col(column).cast("double")))
+    ascending = F.col("_bucket_index").cast("int")
+    index = (F.lit(len(bounds)) - ascending) if descending else ascending
+    return keyed.withColumn("_bucket", index).drop("_bucket_value", "_bucket_index")
 
 
 def number_rows(
@@ -79,7 +79,7 @@ def number_rows(
     cols = [order_col] if isinstance(order_col, str) else list(order_col)
     lead = cols[0]
     buckets = buckets or _bucket_count(df)
-    keyed = df.withColumn("_bucket", _bucket_expr(df, lead, buckets, descending))
+    keyed = _with_bucket(df, lead, buckets, descending)
     keyed = keyed.withColumn("_bucket", F.when(F.col(lead).isNull(), F.lit(buckets + 1)).otherwise(F.col("_bucket")))
     order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in cols]
     within = Window.partitionBy("_bucket").orderBy(*order)
@@ -128,7 +128,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     should be unique and non-null.
     """
     buckets = buckets or _bucket_count(df)
-    keyed = df.withColumn("_bucket", _bucket_expr(df, order_col, buckets, False))
+    keyed = _with_bucket(df, order_col, buckets, False)
     within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.withColumn("_local", F.max(value_col).over(within))
     tops = keyed.groupBy("_bucket").agg(F.max(value_col).alias("_top"))

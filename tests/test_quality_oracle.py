@@ -54,3 +54,39 @@ def test_late_entered_sales_matches_sql(spark, folder):
     got = Q.late_entered_sales(spark, path)
     want = duck_for(path).execute(Q.LATE_ENTERED_SALES_SQL)
     assert_same_rows(got.collect(), want.fetchall(), got.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_payment_retry_chains_matches_sql(spark, folder):
+    path = f"{data_root()}/{folder}"
+    got = Q.payment_retry_chains(spark, path)
+    want = duck_for(path).execute(Q.PAYMENT_RETRY_CHAINS_SQL)
+    assert_same_rows(got.collect(), want.fetchall(), got.columns)
+
+
+def test_payment_retry_chains_on_built_rows(spark, tmp_path):
+    # Made-up payment rows: a failed then completed try, a lone payment, a pending
+    # try never settled, mixed-case labels, a null sale and a null status.
+    import datetime as dt
+    from decimal import Decimal
+
+    t = dt.datetime(2024, 3, 1, 10, 0, 0)
+    rows = [
+        (1, 10, 7, t, Decimal("5.00"), "card", "Failed "),
+        (2, 10, 7, t + dt.timedelta(hours=2), Decimal("5.00"), "card", "completed"),
+        (3, 11, 7, t, Decimal("1.00"), "card", "completed"),
+        (4, 12, 8, t, Decimal("2.00"), "card", "pending"),
+        (5, 12, 8, t + dt.timedelta(minutes=30), Decimal("2.00"), "card", None),
+        (6, None, 8, t, Decimal("2.00"), "card", "failed"),
+        (7, None, 8, t, Decimal("2.00"), "card", "completed"),
+    ]
+    schema = ("payment_id bigint, sale_id bigint, client_id bigint, payment_date timestamp, "
+              "amount decimal(10,2), method string, status string")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "payment_records.parquet"))
+    got = {r.sale_id: r for r in Q.payment_retry_chains(spark, str(tmp_path)).collect()}
+    assert set(got) == {10, 12}
+    assert (got[10].tries, got[10].failed_tries, got[10].completed_tries) == (2, 1, 1)
+    assert (got[10].first_status, got[10].last_status, got[10].settled) == ("failed", "completed", True)
+    assert got[10].span_hours == 2.0
+    assert (got[12].pending_tries, got[12].last_status, got[12].settled) == (1, None, False)
+    assert got[12].span_hours == 0.5

@@ -19,7 +19,8 @@ JOBS = {
         (quality, ["payments_by_status", "validate_layer", "reconcile_revenue", "region_coverage", "table_counts",
                    "orphan_counts", "constraint_violations", "payment_integrity", "products_without_stock",
                    "sales_without_payment", "amount_mismatches", "low_stock_products", "oltp_sync_checks",
-                   "demo_end_to_end", "late_entered_sales"]),
+                   "demo_end_to_end", "late_entered_sales",
+                   "payment_retry_chains"]),
         (model, ["dim_date_star", "dim_time_star", "dim_date_olap", "dim_time_olap", "dim_customer", "dim_product",
                  "dim_payment_method", "dim_region", "raw_to_star_daily", "raw_to_olap_daily", "star_to_olap_copy"]),
         (payments, ["clean_payment_feed", "feed_rejects", "parse_feed_timestamps", "parse_feed_amounts",

@@ -546,3 +546,59 @@ l AS (SELECT *, epoch(before - sale_date_time) / 86400.0 AS days_late FROM s WHE
 SELECT date_trunc('month', sale_date_time)::DATE AS month, count(*) AS late_sales,
        avg(days_late) AS avg_days_late, max(days_late) AS max_days_late
 FROM l GROUP BY 1"""
+
+
+# --------------------------------------------------------------------------- payment retries
+
+def payment_retry_chains(spark: SparkSession, base: str | Store) -> DataFrame:
+    """Sales paid in several tries: how the tries went and how long settling took.
+
+    One row per sale id with two or more payment records: the number of tries and
+    of failed, pending and completed ones (labels as :func:`payments_by_status`
+    groups them), the status of the first and the last try in payment-id order
+    (ids follow payment time), the first and last payment time, the hours between
+    them and whether the last try completed. Every column is an aggregate that
+    Spark combines map-side, so a sale id holding many payments stays cheap.
+    """
+    pay = store_of(spark, base).payment_records.filter(F.col("sale_id").isNotNull()).select(
+        "sale_id", "payment_id", "payment_date", lower_rtrim("status").alias("status"))
+    tries = pay.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("tries"),
+        F.count_if(F.col("status") == "failed").cast("bigint").alias("failed_tries"),
+        F.count_if(F.col("status") == "pending").cast("bigint").alias("pending_tries"),
+        F.count_if(F.col("status") == "completed").cast("bigint").alias("completed_tries"),
+        F.min(F.struct("payment_id", "status")).alias("_first"),
+        F.max(F.struct("payment_id", "status")).alias("_last"),
+        F.min("payment_date").alias("first_payment_at"),
+        F.max("payment_date").alias("last_payment_at"),
+    ).filter(F.col("tries") >= 2)
+    span = F.timestamp_diff("SECOND", F.col("first_payment_at"), F.col("last_payment_at")) / 3600.0
+    return tries.select(
+        "sale_id", "tries", "failed_tries", "pending_tries", "completed_tries",
+        F.col("_first.status").alias("first_status"),
+        F.col("_last.status").alias("last_status"),
+        "first_payment_at", "last_payment_at",
+        span.alias("span_hours"),
+        F.coalesce(F.col("_last.status") == "completed", F.lit(False)).alias("settled"),
+    )
+
+
+PAYMENT_RETRY_CHAINS_SQL = """
+WITH p AS (SELECT sale_id, payment_id, payment_date, lower(rtrim(status)) AS status
+           FROM payment_records WHERE sale_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY payment_id NULLS FIRST, status NULLS FIRST) AS up,
+                row_number() OVER (PARTITION BY sale_id ORDER BY payment_id DESC NULLS LAST, status DESC NULLS LAST) AS down
+      FROM p),
+c AS (SELECT sale_id, count(*) AS tries,
+             count(*) FILTER (WHERE status = 'failed') AS failed_tries,
+             count(*) FILTER (WHERE status = 'pending') AS pending_tries,
+             count(*) FILTER (WHERE status = 'completed') AS completed_tries,
+             any_value(status) FILTER (WHERE up = 1) AS first_status,
+             any_value(status) FILTER (WHERE down = 1) AS last_status,
+             min(payment_date) AS first_payment_at, max(payment_date) AS last_payment_at
+      FROM o GROUP BY sale_id HAVING count(*) >= 2)
+SELECT sale_id, tries, failed_tries, pending_tries, completed_tries, first_status, last_status,
+       first_payment_at, last_payment_at,
+       epoch(last_payment_at - first_payment_at) / 3600.0 AS span_hours,
+       coalesce(last_status = 'completed', false) AS settled
+FROM c"""

@@ -35,3 +35,13 @@ def test_customer_rank_windows_per_bucket(spark, sf_small):
     plan = _plan(JOBS["customer_rank"](spark, sf_small))
     windows = [line for line in plan.splitlines() if "Window [" in line and "rank(" in line]
     assert windows and all("_bucket" in line for line in windows)
+
+
+def test_payment_retry_chains_combines_before_shuffle(spark, sf_small):
+    plan = _plan(JOBS["payment_retry_chains"](spark, sf_small))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(sale_id" in line)
+    assert any("partial_count" in line for line in lines[exchange + 1:])
+    scan = next(line for line in lines if "payment_records.parquet" in line)
+    for unused in ("amount", "method", "client_id"):
+        assert unused not in scan.split("ReadSchema")[-1]

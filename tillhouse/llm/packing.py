@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import running_total, settled, word_count
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 10_000
 
 
 def rounded_up(length: Column, exact: int = 512) -> Column:

@@ -14,20 +14,22 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 from tillhouse.plans import insights as I
 
-FACTS_SQL = """
+SALES_SQL = """
 SELECT s.*, coalesce(upper(r.region_name), 'Non défini') AS region_name FROM store_sales s
-LEFT JOIN sales_regions r ON s.region_id = r.region_id
-WHERE s.client_id IN (SELECT client_id FROM shop_customers)
-  AND s.product_id IN (SELECT product_id FROM catalog_products)"""
+LEFT JOIN sales_regions r ON s.region_id = r.region_id"""
 
 
-def facts_frame(folder: str) -> pd.DataFrame:
-    df = duck_for(folder).execute(FACTS_SQL).df()
+def sales_frame(folder: str, where: str = "") -> pd.DataFrame:
+    df = duck_for(folder).execute(SALES_SQL + where).df()
     df["amount"] = df["total_amount"].astype(float)
     df["day"] = pd.to_datetime(df["sale_date_time"]).dt.normalize()
     return df
 
 
+def customer_sales_frame(folder: str) -> pd.DataFrame:
+    return sales_frame(folder, " WHERE s.client_id IN (SELECT client_id FROM shop_customers)")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sales_cube_matches_sql(spark, folder):
     path = f"{data_root()}/{folder}"
@@ -48,7 +50,7 @@ def test_approx_buyers_within_five_percent(spark, sf_mid):
 
 def test_rfm_matches_brute_force(spark, sf_small):
     got = I.rfm_segments(spark, sf_small, rel_error=0.0).toPandas().set_index("client_id").sort_index()
-    f = facts_frame(sf_small)
+    f = customer_sales_frame(sf_small)
     per = f.groupby("client_id").agg(last=("day", "max"), frequency=("sale_id", "size"), monetary=("amount", "sum"))
     as_of = per["last"].max() + pd.Timedelta(days=1)
     per["recency_days"] = (as_of - per["last"]).dt.days
@@ -77,31 +79,39 @@ def test_rfm_matches_brute_force(spark, sf_small):
 
 def test_forecast_matches_brute_force(spark, sf_small):
     got = I.daily_revenue_forecast(spark, sf_small).toPandas()
-    f = facts_frame(sf_small)
+    f = sales_frame(sf_small)
     last = f["day"].max()
-    start = last - pd.Timedelta(days=55)
     rows = []
     for region, g in f.groupby("region_name"):
-        daily = g.groupby("day")["amount"].sum().reindex(pd.date_range(start, last), fill_value=0.0)
-        if g["day"].max() < start:
-            continue
+        daily = g.groupby("day")["amount"].sum().reindex(pd.date_range(g["day"].min(), last), fill_value=0.0)
         for k in range(1, 29):
             d = last + pd.Timedelta(days=k)
             same = daily[daily.index.weekday == d.weekday()]
-            rows.append((region, d.date(), same.mean()))
+            if len(same):
+                rows.append((region, d.date(), np.average(same, weights=0.5 ** ((last - same.index).days / 56))))
     want = pd.DataFrame(rows, columns=["region_name", "forecast_date", "mean"]).sort_values(["region_name", "forecast_date"])
     got = got.sort_values(["region_name", "forecast_date"])
-    assert len(got) == len(want)
     assert list(got["forecast_date"]) == list(want["forecast_date"])
     assert np.allclose(got["forecast_revenue"].to_numpy(), want["mean"].to_numpy())
     assert (got["lower"] <= got["forecast_revenue"]).all() and (got["forecast_revenue"] <= got["upper"]).all()
 
 
+def test_forecast_of_a_region_that_stopped_selling(spark, tmp_path):
+    day = pd.Timestamp("2024-01-01")
+    sales = [(i, 1, day + pd.Timedelta(days=i), 10.0) for i in range(30)] + [(99, 2, day + pd.Timedelta(days=400), 5.0)]
+    spark.createDataFrame([(i, r, str(d), a) for i, r, d, a in sales], "sale_id long, region_id int, d string, total_amount double").selectExpr(
+        "sale_id", "region_id", "cast(d as timestamp_ntz) sale_date_time", "total_amount").write.parquet(f"{tmp_path}/store_sales.parquet")
+    spark.createDataFrame([(1, "old", "OLD"), (2, "new", "NEW")], "region_id int, region_name string, region_code string").write.parquet(
+        f"{tmp_path}/sales_regions.parquet")
+    got = I.daily_revenue_forecast(spark, str(tmp_path)).filter("region_name = 'OLD'").collect()
+    assert len(got) == 28 and all(r.forecast_revenue > 0 for r in got)
+
+
 def test_ab_comparison_matches_brute_force(spark, sf_small):
     got = I.ab_test_comparison(spark, sf_small).toPandas().set_index("metric")
     customers = spark.read.parquet(f"{sf_small}/shop_customers.parquet")
     groups = I.ab_groups(customers, "basket-2025").toPandas()
-    f = facts_frame(sf_small)
+    f = customer_sales_frame(sf_small)
     per = f.groupby("client_id")["amount"].agg(["size", "sum"])
     g = groups.set_index("client_id").join(per).fillna(0)
     a, b = g[g.grp == "A"], g[g.grp == "B"]

@@ -52,3 +52,15 @@ def test_incremental_load_keeps_keys_and_adds_nothing_twice(spark, sf_small):
     assert again["dim_customer"].count() == loaded["dim_customer"].count()
     joined = again["fact_sales"].join(fact.select("sale_id", F.col("sale_key").alias("k0")), "sale_id")
     assert joined.filter("sale_key != k0").count() == 0
+
+
+def test_load_checks_count_written_tables_and_find_a_broken_key(spark, sf_small):
+    got = {r["check"]: (r["count"], r["passed"]) for r in M.star_load_checks(spark, sf_small).collect()}
+    assert len(got) == 11 and all(passed for _, passed in got.values())
+    con = duck_for(sf_small)
+    for name, sql in (("dim_date", M.DIM_DATE_STAR_SQL), ("dim_customer", M.DIM_CUSTOMER_SQL), ("fact_sales", M.RAW_TO_STAR_DAILY_SQL)):
+        assert got[name][0] == len(con.execute(sql).fetchall())
+    tables = {f"dim_{k}": spark.createDataFrame([(1,)], f"{k}_key int") for k in ("date", "time", "customer", "product")}
+    tables["fact_sales"] = spark.createDataFrame([(1, 1, 1, 1), (1, 1, None, 2)], "date_key int, time_key int, customer_key int, product_key int")
+    broken = {r["check"]: (r["count"], r["passed"]) for r in M.written_checks(tables).collect()}
+    assert broken["Facts-Customer"] == (1, False) and broken["Facts-Product"] == (1, False) and broken["Facts-Date"] == (0, True)

@@ -91,3 +91,24 @@ def test_running_max_before_equals_window(spark):
     w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     want = {r.k: r.m for r in df.withColumn("m", F.max("v").over(w)).collect()}
     assert got == want
+
+
+def test_upsert_preserves_a_known_null(spark):
+    target = spark.createDataFrame([(1, "a", None)], "id int, v string, sk int")
+    incoming = spark.createDataFrame([(1, "b", 7), (2, "c", 8)], "id int, v string, sk int")
+    merged = MG.upsert(target, incoming, "id", [F.col("v")], preserve=["sk"])
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, "b", None), (2, "c", 8)]
+
+
+def test_many_buckets_are_even(spark):
+    keyed = K._with_bucket(spark.range(200_000).toDF("k"), "k", 500, False)
+    assert keyed.groupBy("_bucket").count().agg(F.max("count")).first()[0] <= 2 * 200_000 / 500
+
+
+def test_text_keys_number_in_order_over_several_buckets(spark):
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choices("abéz ", k=rng.randint(0, 9))) for _ in range(400)})
+    df = spark.createDataFrame([(w,) for w in rng.sample(words, len(words))], "k string")
+    got = {r.k: r.n for r in K.number_rows(df, "k", "n", buckets=7).collect()}
+    assert got == {w: i for i, w in enumerate(sorted(words, key=lambda w: w.encode()), 1)}
+    assert K._with_bucket(df, "k", 7, False).select("_bucket").distinct().count() > 3

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleanse import CleansingError, normalize_amounts, normalize_fields, normalize_timestamps
 from tillhouse.session import run_folder
+from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import MissingColumnsError, export_csv, read_csv_checked
+from tillhouse.sources.raw import stage_as_text
 from tillhouse.sources.tables import TableStore, append_table, init_layer, replace_table
 
 
@@ -85,3 +87,16 @@ def test_line_numbers_are_exact_when_files_split(spark, tmp_path):
     assert all(int(r.id) == r.line_no for r in rows)
     assert all((r.label == "") == (r.line_no % 5 == 0) for r in rows)
     assert {r.feed_file for r in rows} == {"a.csv", "b.csv"}
+
+
+def test_quotes_commas_and_backslashes_survive_a_csv_load(spark, tmp_path):
+    values = ['say "hi"', 'x "q", y', "back\\slash", "", None, "plain"]
+    rows = spark.createDataFrame([("f1", i + 2, v, "end") for i, v in enumerate(values)], "feed_file string, line_no int, a string, b string")
+    csv_files.write_feed_files(rows, f"{tmp_path}/feed", ["a", "b"])
+    got = csv_files.load_csv_raw(spark, f"{tmp_path}/feed", ["a", "b"]).orderBy("line_no").collect()
+    assert [(r.a, r.b) for r in got] == [(v, "end") for v in values]
+
+
+def test_raw_text_has_whole_seconds(spark):
+    df = spark.sql("SELECT timestamp_ntz'2024-05-06 10:00:00.123' AS t")
+    assert stage_as_text(df).first().t == "2024-05-06 10:00:00"

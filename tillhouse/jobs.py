@@ -22,7 +22,7 @@ JOBS = {
                    "demo_end_to_end", "late_entered_sales",
                    "payment_retry_chains"]),
         (model, ["dim_date_star", "dim_time_star", "dim_date_olap", "dim_time_olap", "dim_customer", "dim_product",
-                 "dim_payment_method", "dim_region", "raw_to_star_daily", "raw_to_olap_daily", "star_to_olap_copy"]),
+                 "dim_payment_method", "dim_region", "raw_to_star_daily", "raw_to_olap_daily", "star_to_olap_copy", "star_load_checks"]),
         (payments, ["clean_payment_feed", "feed_rejects", "parse_feed_timestamps", "parse_feed_amounts",
                     "profile_payment_feed", "payment_csv_load", "payment_change_capture"]),
         (pricing, ["product_price_tiers", "product_price_history", "revenue_by_price_tier", "promotion_bridge",

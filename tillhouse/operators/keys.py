@@ -21,16 +21,21 @@ from pyspark.sql import types as T
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-#: Most buckets one numbering uses; the offset table it broadcasts has one row per bucket.
-MAX_BUCKETS = 8192
-#: Quantile error of the bucket boundaries. Boundaries only balance the buckets
-#: (exactness comes from the offsets), so a coarse sketch is enough.
-BOUNDARY_ERROR = 0.01
+def _bucket_count(df: DataFrame) -> int:
+    """One bucket per shuffle partition."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def _bucket_count(df: DataFrame) -> int:
-    """One bucket per shuffle partition, at most :data:`MAX_BUCKETS`."""
-    return max(1, min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))))
+def _as_number(df: DataFrame, column: str) -> Column | None:
+    """A number that never decreases as the column's values ascend; None for other types."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, _NUMERIC):
+        return F.col(column).cast("double")
+    if isinstance(dtype, T.StringType):
+        # Text sorts by its bytes, and a double holds the first six of them exactly.
+        first = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
+        return F.conv(first, 16, 10).cast("double")
+    return None
 
 
 def _with_bucket(df: DataFrame, column: str, buckets: int, descending: bool) -> DataFrame:
@@ -40,19 +45,20 @@ def _with_bucket(df: DataFrame, column: str, buckets: int, descending: bool) ->
     ``Bucketizer``, a binary search over the boundaries inside the JVM, so the
     per-row cost and the plan size stay small however many buckets there are.
     """
-    dtype = df.schema[column].dataType
-    if buckets <= 1 or not isinstance(dtype, _NUMERIC):
-        # Text keys (such as payment-method labels) keep one ordered bucket.
+    value = _as_number(df, column)
+    if buckets <= 1 or value is None:
         return df.withColumn("_bucket", F.lit(0))
+    valued = df.withColumn("_bucket_value", value)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(column, probs, BOUNDARY_ERROR)
+    # A quarter of a bucket's share as the error keeps neighbouring boundaries apart.
+    bounds = sorted(set(b for b in valued.approxQuantile("_bucket_value", probs, 1 / (4 * buckets))
                         if b is not None and not math.isnan(b) and not math.isinf(b)))
     if not bounds:
         return df.withColumn("_bucket", F.lit(0))
     splits = [float("-inf")] + bounds + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_bucket_value", outputCol="_bucket_index",
                             handleInvalid="keep")
-    keyed = bucketizer.transform(df.withColumn("_bucket_value", F.col(column).cast("double")))
+    keyed = bucketizer.transform(valued)
     ascending = F.col("_bucket_index").cast("int")
     index = (F.lit(len(bounds)) - ascending) if descending else ascending
     return keyed.withColumn("_bucket", index).drop("_bucket_value", "_bucket_index")
@@ -87,7 +93,7 @@ def number_rows(
     local = keyed.withColumn("_local", numbering.over(within))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket (at most MAX_BUCKETS + 2), so the offsets are always small enough to broadcast.
+    # One row per bucket and about as many buckets as shuffle partitions, so the offsets are small enough to broadcast.
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (

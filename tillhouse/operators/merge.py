@@ -49,7 +49,7 @@ def upsert(target: DataFrame, incoming: DataFrame, key: str | Sequence[str],
     """Insert new keys and overwrite known ones; within ``incoming`` the last row wins.
 
     ``order_by`` decides which incoming row is last (Spark rows have no order).
-    Columns named in ``preserve`` keep the target's value for keys already present.
+    Columns named in ``preserve`` keep the target's value, null or not, for keys already present.
     A row absent from ``incoming`` is carried over unchanged.
     """
     keys = [key] if isinstance(key, str) else list(key)
@@ -57,11 +57,11 @@ def upsert(target: DataFrame, incoming: DataFrame, key: str | Sequence[str],
     kept = target.join(latest.select(*keys), keys, "left_anti")
     preserve = list(preserve)
     if preserve:
-        old = target.select(*keys, *[F.col(p).alias(f"_old_{p}") for p in preserve])
+        old = target.select(*keys, F.lit(True).alias("_known"), *[F.col(p).alias(f"_old_{p}") for p in preserve])
         latest = latest.join(old, keys, "left")
         for p in preserve:
-            latest = latest.withColumn(p, F.when(F.col(f"_old_{p}").isNotNull(), F.col(f"_old_{p}")).otherwise(F.col(p)))
-        latest = latest.drop(*[f"_old_{p}" for p in preserve])
+            latest = latest.withColumn(p, F.when(F.col("_known"), F.col(f"_old_{p}")).otherwise(F.col(p)))
+        latest = latest.drop("_known", *[f"_old_{p}" for p in preserve])
     return kept.select(*target.columns).unionByName(latest.select(*target.columns))
 
 

@@ -114,6 +114,11 @@ def _score(value: Column, bounds: list[float], higher_is_better: bool = True) ->
     return (score if higher_is_better else (F.lit(len(bounds) + 2) - score)).cast("int")
 
 
+def customer_sales(store: Store) -> DataFrame:
+    """Sales of known customers, whatever they bought."""
+    return store.store_sales.join(store.shop_customers.select("client_id"), "client_id", "left_semi")
+
+
 def rfm_segments(spark: SparkSession, base: str | Store, rel_error: float = 0.001) -> DataFrame:
     """Recency, frequency and monetary value per buying customer, scored 1-5 and segmented.
 
@@ -122,7 +127,7 @@ def rfm_segments(spark: SparkSession, base: str | Store, rel_error: float = 0.00
     (four numbers per measure reach the driver), then scoring is a column expression.
     """
     store = store_of(spark, base)
-    per_client = sales_facts(store).groupBy("client_id").agg(
+    per_client = customer_sales(store).groupBy("client_id").agg(
         F.max(F.col("sale_date_time").cast("date")).alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         sum_money("total_amount").alias("monetary"),
@@ -154,29 +159,31 @@ def rfm_segments(spark: SparkSession, base: str | Store, rel_error: float = 0.00
 
 # --------------------------------------------------------------------------- forecast
 
-def daily_revenue_forecast(spark: SparkSession, base: str | Store, horizon_days: int = 28, weeks: int = 8
+def daily_revenue_forecast(spark: SparkSession, base: str | Store, horizon_days: int = 28, half_life_weeks: int = 8
                            ) -> DataFrame:
     """Daily revenue forecast per region group for the ``horizon_days`` after the last sale.
 
-    A seasonal mean: each future day gets the mean revenue of the same weekday over
-    the last ``weeks`` weeks of history (days without sales count as 0), with a
-    band of 1.96 standard deviations. The history is completed to a full calendar
-    per region (regions times days, bounded by the calendar), then aggregated.
+    A seasonal mean: each future day gets the weighted mean revenue of the same weekday
+    over the region's whole history, days without sales included. A day's weight halves
+    every ``half_life_weeks`` weeks, so a region that stopped selling still has a
+    forecast, a low one. The band is 1.96 weighted standard deviations.
     """
     store = store_of(spark, base)
-    daily = sales_facts(store).groupBy("region_id", F.col("sale_date_time").cast("date").alias("day")).agg(
+    daily = store.store_sales.groupBy("region_id", F.col("sale_date_time").cast("date").alias("day")).agg(
         F.sum("total_amount").alias("revenue"))
     labelled = label_regions(daily, store, keep_unknown=True).groupBy("region_name", "day").agg(
-        F.sum("revenue").alias("revenue"))
-    bounds = labelled.agg(F.max("day").alias("last_day")).withColumn(
-        "from_day", F.date_sub("last_day", weeks * 7 - 1))
-    recent = with_scalars(labelled, bounds).filter(F.col("day") >= F.col("from_day"))
-    calendar = recent.select("region_name", "last_day", "from_day").distinct().select(
-        "region_name", "last_day", F.explode(F.sequence("from_day", "last_day")).alias("day"))
-    filled = calendar.join(recent.select("region_name", "day", "revenue"), ["region_name", "day"], "left").select(
-        "region_name", "last_day", "day", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"))
-    by_weekday = filled.groupBy("region_name", F.weekday("day").alias("wd"), "last_day").agg(
-        F.avg("revenue").alias("mean"), F.stddev_samp("revenue").alias("sd"), F.count(F.lit(1)).alias("history_days"))
+        F.sum("revenue").alias("revenue")).filter(F.col("day").isNotNull())
+    spans = with_scalars(labelled.groupBy("region_name").agg(F.min("day").alias("from_day")),
+                         labelled.agg(F.max("day").alias("last_day")))
+    calendar = spans.select("region_name", "last_day", F.explode(F.sequence("from_day", "last_day")).alias("day"))
+    weight = F.pow(F.lit(0.5), F.datediff("last_day", "day") / F.lit(7.0 * half_life_weeks))
+    filled = calendar.join(labelled, ["region_name", "day"], "left").select(
+        "region_name", "last_day", "day", weight.alias("w"), F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"))
+    sums = filled.groupBy("region_name", F.weekday("day").alias("wd"), "last_day").agg(
+        F.sum("w").alias("w"), F.sum(F.col("w") * F.col("revenue")).alias("wx"),
+        F.sum(F.col("w") * F.col("revenue") ** 2).alias("wxx"), F.count(F.lit(1)).alias("history_days"))
+    by_weekday = sums.withColumn("mean", F.col("wx") / F.col("w")).withColumn(
+        "sd", F.sqrt(F.greatest(F.col("wxx") / F.col("w") - F.col("mean") ** 2, F.lit(0.0))))
     future = by_weekday.select("*", F.explode(F.sequence(F.date_add("last_day", 1),
                                                          F.date_add("last_day", horizon_days))).alias("forecast_date"))
     future = future.filter(F.weekday("forecast_date") == F.col("wd"))
@@ -216,7 +223,7 @@ def ab_test_comparison(spark: SparkSession, base: str | Store, experiment: str =
     (two-proportion z for conversion, Welch z for means) and its two-sided p-value.
     """
     store = store_of(spark, base)
-    facts = sales_facts(store)
+    facts = customer_sales(store)
     per_client = facts.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("total_amount").cast("double")).alias("rev"),
         F.sum(F.col("total_amount").cast("double") ** 2).alias("rev_sq"))

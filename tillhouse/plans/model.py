@@ -30,7 +30,7 @@ from tillhouse.functions.labels import full_name, is_blank, upper_trim
 from tillhouse.functions.parsing import parse_amount, parse_id, parse_timestamp
 from tillhouse.operators.keys import assign_surrogate_keys, number_rows
 from tillhouse.operators.merge import dedupe_rows, drop_blank, insert_if_absent, latest_per_key
-from tillhouse.plans.common import store_of
+from tillhouse.plans.common import store_of, with_scalars
 from tillhouse.session import run_folder
 from tillhouse.sources.raw import raw_layer
 from tillhouse.sources.store import Store
@@ -397,7 +397,7 @@ def model_kpis(tables: dict[str, DataFrame], model: str) -> DataFrame:
     )
 
 
-def _daily_load(spark: SparkSession, base: str | Store, model: str) -> DataFrame:
+def _daily_load(spark: SparkSession, base: str | Store, model: str) -> dict[str, DataFrame]:
     store = store_of(spark, base)
     out = TableStore(spark, run_folder(spark, f"{model}-daily"))
     t = stage_typed(typed_from_raw(raw_layer(store)), out)
@@ -405,7 +405,32 @@ def _daily_load(spark: SparkSession, base: str | Store, model: str) -> DataFrame
         t["store_sales"] = drop_blank(t["store_sales"], ["sale_id", "client_id", "product_id", "sale_date_time"])
     tables = load_model(t, model, out)
     out.write_all({"load_checks": model_checks(tables, model), "kpis": model_kpis(tables, model)})
-    return tables["fact_sales"]
+    return tables
+
+
+def star_load_checks(spark: SparkSession, base: str | Store) -> DataFrame:
+    """Load the STAR model and report on the tables as written.
+
+    One row per table with its number of rows, and one per key of the fact with the number
+    of facts whose key is null or unknown to its dimension. ``passed`` is false for tables
+    if all are empty, and for a key if there is any such fact.
+    """
+    return written_checks(_daily_load(spark, base, STAR))
+
+
+def written_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """The report of :func:`star_load_checks` on given STAR tables."""
+    counts = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(name).alias("check"), "count") for name, df in tables.items()])
+    loaded = with_scalars(counts, counts.agg(F.sum("count").alias("_all"))).select(
+        "check", "count", (F.col("_all") > 0).alias("passed"))
+    unknown = [
+        tables["fact_sales"].join(tables[f"dim_{key}"].select(f"{key}_key"), f"{key}_key", "left_anti").agg(
+            F.count(F.lit(1)).alias("count")).select(
+            F.lit(f"Facts-{key.capitalize()}").alias("check"), "count", (F.col("count") == 0).alias("passed"))
+        for key in ("date", "time", "customer", "product")
+    ]
+    return reduce(DataFrame.unionByName, [loaded, *unknown])
 
 
 def raw_to_star_daily(spark: SparkSession, base: str | Store) -> DataFrame:
@@ -414,12 +439,12 @@ def raw_to_star_daily(spark: SparkSession, base: str | Store) -> DataFrame:
     The run also writes ``load_checks`` (row counts, facts with unknown keys) and
     ``kpis`` (headline figures of the loaded fact).
     """
-    return _daily_load(spark, base, STAR)
+    return _daily_load(spark, base, STAR)["fact_sales"]
 
 
 def raw_to_olap_daily(spark: SparkSession, base: str | Store) -> DataFrame:
     """Daily OLAP rebuild from the RAW text layer with native date and time keys."""
-    return _daily_load(spark, base, OLAP)
+    return _daily_load(spark, base, OLAP)["fact_sales"]
 
 
 def incremental_star_load(spark: SparkSession, first: dict[str, DataFrame], increment: dict[str, DataFrame]

@@ -31,7 +31,7 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 def read_csv_checked(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
     """Read CSV files by header name as text; fail on a missing file or column."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     return require_columns(df, required)
 
 
@@ -89,19 +89,19 @@ def parse_csv_lines(numbered: DataFrame, columns: list[str]) -> DataFrame:
     """Parse numbered lines (``feed_file``, ``line_no``, ``line``); the header, line 1, is skipped.
 
     With a sentinel null marker an unquoted empty field reads as null while a
-    quoted empty field keeps the empty string.
+    quoted empty field keeps the empty string. A quote inside a quoted field is doubled.
     """
     ddl = ", ".join(f"`{c}` string" for c in columns)
     parsed = numbered.filter(F.col("line_no") > 1).select(
         "feed_file", "line_no",
-        F.from_csv("line", ddl, {"mode": "PERMISSIVE", "nullValue": "\u0001"}).alias("row"),
+        F.from_csv("line", ddl, {"mode": "PERMISSIVE", "nullValue": "\u0001", "escape": '"'}).alias("row"),
     )
     return parsed.select("feed_file", "line_no", *[F.col(f"row.{c}").alias(c) for c in columns])
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV with a header and ISO timestamps (``yyyy-MM-dd'T'HH:mm:ss``)."""
-    (df.write.option("header", True)
+    (df.write.option("header", True).option("escape", '"')
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss")
      .csv(path))

@@ -18,7 +18,8 @@ def _as_text(field: T.StructField):
     c = F.col(field.name)
     if isinstance(field.dataType, T.TimestampNTZType):
         # Wall-clock text straight from the value: no session zone is involved.
-        return c.cast("string")
+        # Whole seconds only: "yyyy-MM-dd HH:mm:ss" has 19 characters.
+        return F.substring(c.cast("string"), 1, 19)
     if isinstance(field.dataType, T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")

@@ -36,7 +36,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only when none is configured.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; that setting is
-    always respected. Only a bare local session (tests) gets a fresh temporary folder.
+    always respected. Only a bare local session (tests) gets a fresh temporary folder;
+    without the setting a cluster session stops here, since its machines share no folder.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -45,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.partition("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tillhouse-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -31,10 +31,12 @@ from tillhouse.functions.parsing import parse_amount, parse_id, parse_timestamp
 from tillhouse.operators.keys import assign_surrogate_keys, number_rows
 from tillhouse.operators.merge import dedupe_rows, drop_blank, insert_if_absent, latest_per_key
 from tillhouse.plans.common import store_of, with_scalars
+from tillhouse.plans.quality import raise_on_failure
 from tillhouse.session import run_folder
 from tillhouse.sources.raw import raw_layer
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import TableStore
+from tillhouse.sources.warehouse import Warehouse
 
 STAR, OLAP = "star", "olap"
 
@@ -261,11 +263,16 @@ def unkeyed_facts(t: dict[str, DataFrame], dims: dict[str, DataFrame], model: st
     )
 
 
-def key_facts(facts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Give facts ``sale_key`` by ``sale_id``; with ``existing``, only new sales, after its keys."""
-    keyed = assign_surrogate_keys(facts, "sale_id", "sale_key", existing)
-    keyed = keyed.select(*OLAP_COLUMNS["fact_sales"])
-    return keyed if existing is None else existing.unionByName(keyed)
+def key_facts(facts: DataFrame, after: int = 0) -> DataFrame:
+    """Give facts a ``sale_key`` in ``sale_id`` order, numbered from ``after`` + 1."""
+    return number_rows(facts, "sale_id", "sale_key", start=after + 1).select(*OLAP_COLUMNS["fact_sales"])
+
+
+def unseen_sales(t: dict[str, DataFrame], facts: DataFrame, out: TableStore) -> dict[str, DataFrame]:
+    """``t`` with only the sales that have no fact yet, and only the payments of those sales."""
+    sales = out.write("new_sales", t["store_sales"].join(facts.select("sale_id"), "sale_id", "left_anti"))
+    payments = t["payment_records"].join(sales.select("sale_id"), "sale_id", "left_semi")
+    return t | {"store_sales": sales, "payment_records": payments}
 
 
 # --------------------------------------------------------------------------- dimension queries
@@ -348,18 +355,62 @@ def load_model(t: dict[str, DataFrame], model: str, out: TableStore,
     """Write the six dimensions, then the fact, into ``out``; return the written tables.
 
     With ``existing`` tables the load is insert-only: known members and sales keep
-    their rows and keys, new ones continue after the largest key.
+    their rows and keys, new ones continue after the largest key. ``out`` then gets
+    only the new facts; the returned fact table holds the existing ones too.
     """
     existing = existing or {}
+    known = existing.get("fact_sales")
     written = out.write_all(dimension_builders(t, model, existing))
+    after = 0
+    if known is not None:
+        t = unseen_sales(t, known, out)
+        after = known.agg(F.max("sale_key")).first()[0] or 0
     staged = out.write("fact_sales_unkeyed", unkeyed_facts(t, written, model))
     # Sorted by date, then product, inside each file: Parquet min/max statistics then
     # let date-range and product filters skip most row groups.
-    keyed = key_facts(staged, existing.get("fact_sales")).sortWithinPartitions("date_key", "product_key")
-    written["fact_sales"] = out.write("fact_sales", keyed)
+    new = out.write("fact_sales", key_facts(staged, after).sortWithinPartitions("date_key", "product_key"))
+    written["fact_sales"] = new if known is None else known.unionByName(new)
     return written
 
 
+def load_warehouse(warehouse: Warehouse, t: dict[str, DataFrame], model: str, increment: bool = False) -> dict[str, DataFrame]:
+    """Load a model into a warehouse and publish it if its checks pass; return the published tables.
+
+    An increment adds what is new to the published model. Otherwise the model is rebuilt.
+    A load with empty tables only, or with a fact whose key no dimension has, raises
+    ``ValidationError`` and leaves the published model as it was.
+    """
+    existing = warehouse.tables(model) if increment else {}
+    out = warehouse.new_load(model)
+    report = out.write("load_checks", written_checks(load_model(t, model, out, existing)))
+    raise_on_failure(report.withColumn("severity", F.lit("error")))
+    warehouse.publish(model, out, [*DIMENSIONS, "fact_sales"], added=["fact_sales"] if existing else [])
+    return warehouse.tables(model)
+
+
+def loaded_store(spark: SparkSession, tables: dict[str, DataFrame], model: str) -> Store:
+    """A loaded model in the shape of the store, so that every sales report can read the warehouse.
+
+    It has ``store_sales``, ``shop_customers``, ``catalog_products``, ``product_categories``
+    and ``sales_regions``, with the labels as the dimensions hold them.
+    """
+    fact, customers, products, regions = (tables[n] for n in ("fact_sales", "dim_customer", "dim_product", "dim_region"))
+    day, time = (decode_date_key("date_key"), decode_time_key("time_key")) if model == STAR else (F.col("date_key"), F.col("time_key"))
+    moment = F.concat_ws(" ", day.cast("string"), time).cast("timestamp_ntz")
+    sales = (fact.join(customers.select("customer_key", "client_id"), "customer_key")
+             .join(products.select("product_key", "product_id"), "product_key")
+             .join(regions.select("region_key", "region_id"), "region_key", "left")
+             .select("sale_id", "client_id", "product_id", moment.alias("sale_date_time"), "quantity", "total_amount", "region_id"))
+    return Store(spark, "", {
+        "store_sales": sales,
+        "shop_customers": customers.select("client_id", F.col("full_name").alias("first_name"), F.lit("").alias("last_name"), "email",
+                                           F.col("signup_date").cast("timestamp_ntz").alias("created_at")),
+        "catalog_products": products.select("product_id", F.col("product_name").alias("name"), "category_id", "price"),
+        "product_categories": products.select("category_id", F.col("category_name").alias("name")).dropna().distinct(),
+        "sales_regions": regions.select("region_id", "region_name", "region_code"),
+    })
+
+
 def model_checks(tables: dict[str, DataFrame], model: str) -> DataFrame:
     """Row counts of the written tables and facts with unknown date, time, customer or product."""
     fact = tables["fact_sales"]
@@ -454,10 +505,9 @@ def incremental_star_load(spark: SparkSession, first: dict[str, DataFrame], incr
     Known members and sales are never updated; new ones continue after the
     largest key, so a repeated increment adds nothing.
     """
-    first_out = TableStore(spark, run_folder(spark, "star-first"))
-    loaded = load_model(first, STAR, first_out)
-    second_out = TableStore(spark, run_folder(spark, "star-increment"))
-    return load_model(increment, STAR, second_out, existing=loaded)
+    warehouse = Warehouse(spark, run_folder(spark, "star-warehouse"))
+    load_warehouse(warehouse, first, STAR)
+    return load_warehouse(warehouse, increment, STAR, increment=True)
 
 
 def star_to_olap(star: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import number_rows
-from tillhouse.operators.merge import add_column, backfill_from_mapping, drop_blank, relabel_members, upsert
+from tillhouse.operators.merge import add_column, backfill_from_mapping, relabel_members, upsert
 from tillhouse.plans.common import store_of
 from tillhouse.plans.facts import sum_money
 from tillhouse.plans.model import OLAP, STAR, build_dim_region, load_model, stage_typed, typed_from_raw
@@ -19,33 +19,24 @@ from tillhouse.plans.quality import reconcile_revenue
 from tillhouse.session import run_folder
 from tillhouse.sources.raw import raw_layer
 from tillhouse.sources.store import Store
-from tillhouse.sources.tables import TableStore
+from tillhouse.sources.tables import TableStore, run_concurrently
 
 #: Region that sales without a mapped region fall back to.
 DEFAULT_REGION_ID = 1
 
 
-def _model_region_totals(t: dict[str, DataFrame], model: str) -> DataFrame:
-    """Per region name: sales and revenue of a model's daily-load facts with a known region."""
-    sales = t["store_sales"]
-    if model == OLAP:
-        sales = drop_blank(sales, ["sale_id", "client_id", "product_id", "sale_date_time"])
-    facts = (sales.filter(F.col("sale_id").isNotNull() & F.col("sale_date_time").isNotNull())
-             .join(t["shop_customers"].select("client_id"), "client_id", "left_semi")
-             .join(t["catalog_products"].select("product_id"), "product_id", "left_semi"))
-    per_id = facts.groupBy("region_id").agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").alias("revenue"))
-    regions = build_dim_region(t["sales_regions"]).select("region_id", "region_name")
-    return per_id.join(regions, "region_id").groupBy("region_name").agg(
+def _model_region_totals(tables: dict[str, DataFrame], model: str) -> DataFrame:
+    """Per region name: sales and revenue of a loaded model's facts with a known region."""
+    per_key = tables["fact_sales"].groupBy("region_key").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("total_amount").alias("revenue"))
+    return per_key.join(tables["dim_region"].select("region_key", "region_name"), "region_key").groupBy("region_name").agg(
         F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue")
     ).withColumn("model", F.lit(model))
 
 
-def compare_models(spark: SparkSession, base: str | Store) -> DataFrame:
-    """Revenue and sales per region in the STAR and OLAP models side by side (0 for gaps)."""
-    needed = ("store_sales", "shop_customers", "catalog_products", "sales_regions")
-    typed = typed_from_raw(raw_layer(store_of(spark, base)))
-    t = stage_typed({n: typed[n] for n in needed}, TableStore(spark, run_folder(spark, "compare-models")))
-    both = _model_region_totals(t, STAR).unionByName(_model_region_totals(t, OLAP))
+def compare_loaded(star: dict[str, DataFrame], olap: dict[str, DataFrame]) -> DataFrame:
+    """Revenue and sales per region in two loaded models side by side (0 for gaps)."""
+    both = _model_region_totals(star, STAR).unionByName(_model_region_totals(olap, OLAP))
     wide = both.groupBy("region_name").pivot("model", [STAR, OLAP]).agg(
         F.first("sales").alias("sales"), F.first("revenue").alias("revenue")
     )
@@ -58,6 +49,15 @@ def compare_models(spark: SparkSession, base: str | Store) -> DataFrame:
     ).orderBy("region_name")
 
 
+def compare_models(spark: SparkSession, base: str | Store) -> DataFrame:
+    """Load both models as their daily loads do and compare the written facts per region."""
+    out = TableStore(spark, run_folder(spark, "compare-models"))
+    t = stage_typed(typed_from_raw(raw_layer(store_of(spark, base))), out)
+    star, olap = run_concurrently(*[
+        lambda m=m: load_model(t, m, TableStore(spark, f"{out.root}/{m}")) for m in (STAR, OLAP)])
+    return compare_loaded(star, olap)
+
+
 COMPARE_MODELS_SQL = """
 WITH f AS (
     SELECT s.* FROM store_sales s

@@ -399,11 +399,11 @@ OLTP_SYNC_CHECKS_SQL = (
 def sync_stock(spark: SparkSession, store: Store) -> DataFrame:
     """Snapshot the stock table, stamp stale rows as checked, write it and analyse it."""
     from tillhouse.plans.staging import touch_stale
-    from tillhouse.session import run_folder
+    from tillhouse.session import run_folder, snapshot_folder
     from tillhouse.sources.tables import SnapshotStore, TableStore, analyze_path
 
     root = run_folder(spark, "stock-sync")
-    SnapshotStore(spark, f"{root}/snapshots").take(store.stock_levels, "stock_levels")
+    SnapshotStore(spark, snapshot_folder(spark)).take(store.stock_levels, "stock_levels")
     touched = TableStore(spark, root).write("stock_levels", touch_stale(store.stock_levels))
     analyze_path(spark, f"{root}/stock_levels")
     return touched

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.common import one_row_join, store_of
 from tillhouse.plans.quality import raise_on_failure, raw_checks
-from tillhouse.session import run_folder
+from tillhouse.session import run_folder, snapshot_folder
 from tillhouse.sources.csv_files import load_csv_raw
 from tillhouse.sources.raw import stage_as_text
 from tillhouse.sources.store import STORE_TABLES, Store
@@ -102,7 +102,7 @@ def touch_stale_inventory(spark: SparkSession, base: str | Store) -> DataFrame:
     """Snapshot the stock table, then mark rows not updated for over a day as checked now."""
     store = store_of(spark, base)
     root = run_folder(spark, "stock-touch")
-    SnapshotStore(spark, f"{root}/snapshots").take(store.stock_levels, "stock_levels")
+    SnapshotStore(spark, snapshot_folder(spark)).take(store.stock_levels, "stock_levels")
     return TableStore(spark, root).write("stock_levels", touch_stale(store.stock_levels))
 
 

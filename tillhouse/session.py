@@ -64,3 +64,8 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under the shared root for one job run's outputs."""
     return f"{shared_root(spark)}/tillhouse-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def snapshot_folder(spark: SparkSession) -> str:
+    """The lasting folder under the shared root in which all runs keep their table snapshots."""
+    return f"{shared_root(spark)}/tillhouse-snapshots"

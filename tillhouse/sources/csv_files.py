@@ -8,6 +8,9 @@ files are read as splittable text so no file has to fit in one task.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +102,28 @@ def parse_csv_lines(numbered: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.select("feed_file", "line_no", *[F.col(f"row.{c}").alias(c) for c in columns])
 
 
+def load_csv_by_header(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
+    """Load CSV lines by the column names in each file's header, with file name and line number.
+
+    Files may order their columns differently and have more of them. A file that lacks a
+    required one stops the load. Deliveries share a few headers, and each header's files
+    are parsed together.
+    """
+    lines = number_lines(file_lines(spark.read.text(path)))
+    headers = lines.filter(F.col("line_no") == 1).select("feed_file", F.col("line").alias("header"))
+    parts = []
+    for row in headers.select("header").distinct().orderBy("header").collect():
+        columns = [c.strip() for c in next(csv.reader([row["header"]]))]
+        missing = [c for c in required if c not in columns]
+        if missing:
+            raise MissingColumnsError(f"missing columns: {', '.join(missing)}")
+        files = headers.filter(F.col("header") == row["header"]).select("feed_file")
+        parts.append(parse_csv_lines(lines.join(files, "feed_file", "left_semi"), columns).select("feed_file", "line_no", *required))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(["feed_file string", "line_no int", *[f"`{c}` string" for c in required]]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV with a header and ISO timestamps (``yyyy-MM-dd'T'HH:mm:ss``)."""
     (df.write.option("header", True).option("escape", '"')

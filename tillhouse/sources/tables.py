@@ -129,12 +129,25 @@ def analyze_tables(spark: SparkSession, names: list[str]) -> None:
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def finished_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the completely written tables under ``root`` that start with ``prefix``, last name first."""
+    files, pattern = _file_system(spark, f"{root}/{prefix}*/_SUCCESS")
+    return sorted((f.getPath().getParent().getName() for f in files.globStatus(pattern) or []), reverse=True)
+
+
 class SnapshotStore:
-    """Timestamped copies of a table taken before a merge, newest ``keep`` retained.
+    """Timestamped copies of tables taken before they change; the newest ``keep`` of each table count.
 
-    Snapshots are written under ``root`` with a sortable name. :meth:`manifest`
-    lists the copies this store took, newest first, marking the newest ``keep`` as
-    kept; nothing is deleted, so expiring old copies stays an explicit decision.
+    ``root`` is a lasting folder, shared by all runs. Each copy has a folder of its own with
+    a sortable name. Of the copies that are no longer kept, this object removes those it
+    took itself; those of earlier runs drop out of :meth:`kept` and are left to the
+    storage's own expiry rules.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 7):
@@ -143,17 +156,29 @@ class SnapshotStore:
         self.keep = keep
         self.made: list[str] = []
 
+    def _complete(self, table: str) -> list[str]:
+        return finished_folders(self.spark, self.root, f"{table}_backup_")
+
     def take(self, df: DataFrame, table: str) -> str:
+        """Copy a table, then drop this object's copies beyond the newest ``keep``; return the copy's path."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self.root}/{table}_backup_{stamp}"
-        df.write.parquet(path)
-        self.made.append(path)
-        return path
-
-    def manifest(self) -> DataFrame:
-        """One row per snapshot this store took: path, position (newest first), kept."""
-        rows = [(p, i + 1, i < self.keep) for i, p in enumerate(sorted(self.made, reverse=True))]
-        return self.spark.createDataFrame(rows, "path string, position int, kept boolean")
+        name = f"{table}_backup_{stamp}"
+        df.write.parquet(f"{self.root}/{name}")
+        self.made.append(name)
+        for old in self._complete(table)[self.keep:]:
+            if old in self.made:
+                files, path = _file_system(self.spark, f"{self.root}/{old}")
+                files.delete(path, True)
+                self.made.remove(old)
+        return f"{self.root}/{name}"
+
+    def kept(self, table: str) -> list[str]:
+        """Paths of the copies that can be restored, newest first."""
+        return [f"{self.root}/{name}" for name in self._complete(table)[:self.keep]]
+
+    def restore(self, path: str) -> DataFrame:
+        """The table as it was when the copy was taken."""
+        return self.spark.read.parquet(path)
 
 
 def extract_table(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,

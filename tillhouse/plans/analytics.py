@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import (
+    decode_time_key,
     daypart,
     day_name,
     iso_weekday,
     month_start,
+    time_key_int,
     time_text,
     week_start,
 )
@@ -272,7 +274,8 @@ def _performance(store: Store) -> DataFrame:
     ranked = Window.orderBy(F.col("revenue").desc(), F.col("region_name").asc())
     all_rev = F.sum("revenue").over(everything)
     all_sales = F.sum("sales").over(everything)
-    overall_basket = all_rev.cast("double") / all_sales.cast("double")
+    # Baskets compared as exact products, so that one right on a limit is on the same side every time.
+    own, overall = F.col("revenue") * all_sales, all_rev * F.col("sales")
     return totals.select(
         "region_name",
         F.row_number().over(ranked).cast("int").alias("position"),
@@ -284,8 +287,8 @@ def _performance(store: Store) -> DataFrame:
         .when(F.col("revenue") * 100 > all_rev * 25, F.lit("Région performante"))
         .otherwise(F.lit("Région à développer"))
         .alias("tier"),
-        F.when(basket() > overall_basket * 1.1, F.lit("Panier premium"))
-        .when(basket() < overall_basket * 0.9, F.lit("Potentiel d'upselling"))
+        F.when(own * 10 > overall * 11, F.lit("Panier premium"))
+        .when(own * 10 < overall * 9, F.lit("Potentiel d'upselling"))
         .otherwise(F.lit("Panier équilibré"))
         .alias("basket_class"),
         F.max("revenue").over(everything).alias("_top"),
@@ -309,8 +312,8 @@ SELECT region_name, row_number() OVER (ORDER BY revenue DESC, region_name)::INTE
        revenue::DOUBLE / tr::DOUBLE * 100 AS revenue_pct,
        CASE WHEN revenue > tr * 0.4 THEN 'Région leader' WHEN revenue > tr * 0.25 THEN 'Région performante'
             ELSE 'Région à développer' END AS tier,
-       CASE WHEN revenue::DOUBLE / sales > 1.1 * (tr::DOUBLE / ts) THEN 'Panier premium'
-            WHEN revenue::DOUBLE / sales < 0.9 * (tr::DOUBLE / ts) THEN 'Potentiel d''upselling'
+       CASE WHEN revenue * ts * 10 > tr * sales * 11 THEN 'Panier premium'
+            WHEN revenue * ts * 10 < tr * sales * 9 THEN 'Potentiel d''upselling'
             ELSE 'Panier équilibré' END AS basket_class"""
 
 REGION_PERFORMANCE_SQL = _PERF_SQL + "\nFROM p"
@@ -454,21 +457,26 @@ FROM r JOIN catalog_products p ON r.product_id = p.product_id WHERE rank <= 3"""
 # --------------------------------------------------------------------------- headline figures
 
 def warehouse_kpis(spark: SparkSession, base: str | Store) -> DataFrame:
-    """Revenue, basket, distinct customers and products, date and time ranges (one row)."""
+    """Revenue, basket, distinct customers and products, date and time ranges (one row).
+
+    Facts are reduced to one row per customer first, and to the distinct products beside it:
+    counting both distinctly in one step would copy every fact.
+    """
     facts = sales_facts(store_of(spark, base))
-    return facts.agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
-        F.coalesce(F.sum("total_amount").cast("double") / F.when(F.count(F.lit(1)) > 0, F.count(F.lit(1))),
-                   F.lit(0.0)).alias("basket"),
-        F.countDistinct("client_id").alias("customers"),
-        F.countDistinct("product_id").alias("products"),
-        F.concat_ws(" - ", F.min("sale_date_time").cast("date").cast("string"),
-                    F.max("sale_date_time").cast("date").cast("string")).alias("date_range"),
-        F.concat_ws(" - ", F.min(time_text("sale_date_time")), F.max(time_text("sale_date_time"))).alias("time_range"),
-    ).select(
-        "revenue", "basket", "customers", "products",
-        F.when(F.col("date_range") != "", F.col("date_range")).alias("date_range"),
-        F.when(F.col("time_range") != "", F.col("time_range")).alias("time_range"),
+    time = time_key_int("sale_date_time")
+    per_client = facts.groupBy("client_id").agg(
+        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("sales"),
+        F.min("sale_date_time").alias("first"), F.max("sale_date_time").alias("last"),
+        F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    head = per_client.agg(
+        F.sum("revenue").alias("revenue"), F.sum("sales").alias("sales"), F.count("client_id").alias("customers"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    products = facts.select("product_id").distinct().agg(F.count("product_id").alias("products"))
+    return one_row_join(head, products).select(
+        F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+        F.coalesce(basket(), F.lit(0.0)).alias("basket"), "customers", "products",
+        F.concat(F.col("first").cast("date").cast("string"), F.lit(" - "), F.col("last").cast("date").cast("string")).alias("date_range"),
+        F.when(F.col("earliest").isNotNull(), F.concat(decode_time_key("earliest"), F.lit(" - "), decode_time_key("latest"))).alias("time_range"),
     )
 
 

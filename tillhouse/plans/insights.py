@@ -270,9 +270,10 @@ def stock_cover_days(spark: SparkSession, base: str | Store, window_days: int =
     stock over that rate; null when the product sold nothing in the window.
     """
     store = store_of(spark, base)
-    facts = sales_facts(store).select("product_id", F.col("sale_date_time").cast("date").alias("d"), "quantity")
-    bounds = facts.agg(F.date_sub(F.max("d"), window_days - 1).alias("from_day"))
-    recent = with_scalars(facts, bounds).filter(F.col("d") >= F.col("from_day"))
+    facts = sales_facts(store).select("product_id", "sale_date_time", "quantity")
+    # A literal first day reaches the scan, which then skips all older sales.
+    start = facts.agg(F.date_sub(F.max("sale_date_time").cast("date"), window_days - 1).cast("string")).first()[0]
+    recent = facts.filter(F.col("sale_date_time") >= F.lit(start).cast("timestamp_ntz"))
     rate = recent.groupBy("product_id").agg((F.sum("quantity") / F.lit(float(window_days))).alias("daily_units"))
     stock = store.stock_levels.select("product_id", "stock_quantity").join(
         store.catalog_products.select("product_id", "name"), "product_id")

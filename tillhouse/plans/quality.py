@@ -405,7 +405,7 @@ def sync_stock(spark: SparkSession, store: Store) -> DataFrame:
     root = run_folder(spark, "stock-sync")
     SnapshotStore(spark, snapshot_folder(spark)).take(store.stock_levels, "stock_levels")
     touched = TableStore(spark, root).write("stock_levels", touch_stale(store.stock_levels))
-    analyze_path(spark, f"{root}/stock_levels")
+    analyze_path(spark, f"{root}/stock_levels", "stock_levels")
     return touched
 
 

@@ -112,13 +112,17 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def analyze_path(spark: SparkSession, path: str) -> str:
-    """Register a written Parquet folder as a catalog table and compute its statistics.
+def analyze_path(spark: SparkSession, path: str, table: str) -> str:
+    """Point the catalog table ``tillhouse_<table>`` at a written Parquet folder and compute its statistics.
 
-    Returns the table name; the planner then sizes joins on it from real statistics.
+    Returns the table name; the planner then sizes joins on it from real statistics. The
+    next version of the table takes over the name, so runs leave no others behind.
     """
-    name = f"tillhouse_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    name = f"tillhouse_{table}"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     analyze_tables(spark, [name])
     return name
 

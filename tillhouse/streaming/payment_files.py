@@ -80,7 +80,9 @@ class PaymentState:
 
     def _publish(self, rows: DataFrame, epoch: int) -> None:
         version = f"{self.root}/version-{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        self._range_of(rows).select(*STATE_COLUMNS, "range_id").write.partitionBy("range_id").parquet(version)
+        # One task writes a range's file; ids are unique, so it has at most ``range_width`` rows.
+        ranged = self._range_of(rows).select(*STATE_COLUMNS, "range_id").repartition("range_id")
+        ranged.write.partitionBy("range_id").parquet(version)
         written = self.spark.read.parquet(version).select("range_id").distinct()
         entries = written.select(
             F.lit(epoch).cast("long").alias("epoch"), "range_id",

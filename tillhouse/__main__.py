@@ -13,25 +13,32 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tillhouse.jobs import JOBS
+from tillhouse.jobs import JOBS, JOBS_WITH_FOLDERS
 from tillhouse.session import ensure_checkpoint_dir, local_session
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS | JOBS_WITH_FOLDERS))
     parser.add_argument("store", help="folder holding <table>.parquet for each store table")
+    parser.add_argument("--files", help="folder of payment CSV files, for jobs that load them")
+    parser.add_argument("--warehouse", help="lasting warehouse folder, for jobs that load into one")
+    parser.add_argument("--relabels", help="CSV of region_id, region_name, region_code, for region_reload")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", help="run locally, e.g. local[8]; omit under spark-submit")
     args = parser.parse_args(argv)
+    job, options = JOBS_WITH_FOLDERS.get(args.job) or (JOBS[args.job], [])
+    missing = [f"--{name}" for name in options if getattr(args, name) is None]
+    if missing:
+        parser.error(f"{args.job} needs {' and '.join(missing)}")
     if args.master:
         cores = args.master.removeprefix("local[").removesuffix("]")
         spark = local_session(cores=cores)
     else:
         spark = SparkSession.builder.getOrCreate()
         ensure_checkpoint_dir(spark)
-    result = JOBS[args.job](spark, args.store)
+    result = job(spark, args.store, *[getattr(args, name) for name in options])
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -1,8 +1,20 @@
-"""The named jobs a user can run, each a function of ``(spark, store_folder)``."""
+"""The named jobs a user can run.
+
+Those in ``JOBS`` are functions of ``(spark, store_folder)``. Those in ``JOBS_WITH_FOLDERS``
+also take folders that outlast a run, or files to load.
+"""
 
 from __future__ import annotations
 
-from tillhouse.plans import analytics, insights, model, payments, pricing, quality, regions, staging
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.plans import analytics, customers, insights, model, nightly, payments, pricing, quality, regions, staging
+from tillhouse.session import snapshot_folder
+from tillhouse.sources.raw import raw_layer
+from tillhouse.sources.store import Store
+from tillhouse.sources.tables import SnapshotStore
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.payment_files import PaymentState, start_payment_stream
 
 #: Job name -> function of (spark, store_folder) returning a DataFrame.
 JOBS = {
@@ -31,6 +43,46 @@ JOBS = {
         (staging, ["oltp_to_raw_daily", "touch_stale_inventory"]),
         (insights, ["sales_cube", "approx_distinct_buyers", "rfm_segments", "daily_revenue_forecast",
                     "ab_test_comparison", "stock_cover_days"]),
+        (customers, ["cohort_retention", "product_recommendations"]),
     ]
     for name in names
 }
+
+
+def star_increment(spark: SparkSession, store: str, warehouse: str) -> DataFrame:
+    """Add new members and sales to the STAR model of a warehouse; the first run loads everything."""
+    typed = model.typed_from_raw(raw_layer(Store(spark, store)))
+    return model.load_warehouse(Warehouse(spark, warehouse), typed, model.STAR, increment=True)["fact_sales"]
+
+
+def raw_with_payment_files(spark: SparkSession, store: str, files: str) -> DataFrame:
+    """Copy the store into the RAW layer and load payment files into its payment table."""
+    return staging.incremental_raw_load(spark, Store(spark, store), files)["payment_records"]
+
+
+def region_reload(spark: SparkSession, store: str, relabels: str) -> DataFrame:
+    """Rename regions as listed in CSV files (``region_id,region_name,region_code``) and reload both models."""
+    listed = spark.read.option("header", True).schema("region_id int, region_name string, region_code string").csv(relabels)
+    return regions.rename_and_reload(spark, store, listed)
+
+
+def payment_stream(spark: SparkSession, store: str, files: str, warehouse: str) -> DataFrame:
+    """Merge the payment files that have arrived since the last run; return the payment table."""
+    state = PaymentState(spark, f"{warehouse}/payments/state", Store(spark, store).payment_records)
+    start_payment_stream(spark, files, state, f"{warehouse}/payments/checkpoint").awaitTermination()
+    return state.payments()
+
+
+def nightly_run(spark: SparkSession, store: str, files: str, warehouse: str) -> DataFrame:
+    """The whole nightly run into a warehouse; returns revenue per region and payment method."""
+    return nightly.nightly_run(spark, Store(spark, store), files, Warehouse(spark, warehouse), SnapshotStore(spark, snapshot_folder(spark)))
+
+
+#: Job name -> function and the options it takes after (spark, store_folder).
+JOBS_WITH_FOLDERS = {
+    "star_increment": (star_increment, ["warehouse"]),
+    "raw_with_payment_files": (raw_with_payment_files, ["files"]),
+    "region_reload": (region_reload, ["relabels"]),
+    "payment_stream": (payment_stream, ["files", "warehouse"]),
+    "nightly_run": (nightly_run, ["files", "warehouse"]),
+}

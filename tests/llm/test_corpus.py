@@ -107,6 +107,18 @@ def test_licence_notices(spark):
     assert [got[i].n_lines for i in (1, 2, 3, 4)] == [4, 0, 1, 1] and got[2].licences == got[3].licences == got[4].licences == []
 
 
+def test_licences_inside_lines_over_lines_and_in_full(spark):
+    body = {name: licences.NOTICES[name][-1] for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0")}
+    texts = {
+        "MIT": ["This project is released under the MIT License.", "Licensed under the MIT License.", "Some words, then: released under\nthe MIT\nLicense. More words follow here."],
+        "GPL-2.0": ["Our tool is licensed under the GNU General Public License, version 2, as is its manual."],
+    }
+    cases = [(name, 1, t) for name, own in texts.items() for t in own] + [(name, 3, f"Copyright: the authors\n\n{t}\nint main;") for name, t in body.items()]
+    got = {r.doc_id: r.licences for r in licences.scan_licences(frame(spark, [(i, t, None) for i, (_, _, t) in enumerate(cases)])).collect()}
+    assert [{x.name for x in got[i]} for i in range(len(cases))] == [{name} for name, _, _ in cases]
+    assert all(got[i][0].line >= line for i, (_, line, _) in enumerate(cases))
+
+
 def test_targets_share_what_full_sources_leave():
     # 1.5 times 1,110 words by weights 3, 1, 2, 3; b and the nameless source are full at twice their size.
     assert mixing.source_targets({"b": 100, "a": 1000, None: 10, "c": 0}) == {"a": 1445, "b": 200, "c": 0, None: 20}

@@ -73,6 +73,16 @@ def test_grades_on_held_out_texts(spark):
     assert unrated.count() == 900 and unrated.columns == docs.columns
 
 
+def test_rare_forms_of_a_telling_word_count_together():
+    rng = random.Random(2)
+    ending = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    # Invented texts: in the low-rated ones a word of one stem appears, hardly ever in the same form.
+    rows = [(" ".join([ending() for _ in range(20)] + ["achlich" + ending()] * (i % 5 == 0)).encode(), 1 + (i % 5 != 0)) for i in range(600)]
+    features = [f for text, _ in rows[:400] for _, f in quality.text_features([text])]
+    model = quality.fit_ordinal(features, [g for _, g in rows[:400]])
+    assert np.mean((model.chances([t for t, _ in rows[400:]])[:, -1] >= 0.5) == [g == 2 for _, g in rows[400:]]) > 0.95
+
+
 def test_token_counts_equal_the_best_of_all_cuts():
     rng = random.Random(2)
     pieces = {"▁": -3.0} | {"".join(rng.choices("▁abc", k=rng.randint(1, 3))): -rng.random() * 5 - 1 for _ in range(30)}

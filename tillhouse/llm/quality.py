@@ -20,13 +20,16 @@ from tillhouse.llm.hashing import chunks, mixed, word_hashes, word_spans
 
 BITS = 18
 CHUNK_BYTES = 1 << 20
+#: Bytes of a word's beginning that stand for its stem.
+STEM = 4
 
 
 def text_features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed features of whole texts, as (text number, feature) pairs, a chunk of texts at a time.
 
-    Features are the distinct words, their last three bytes, and how often a word repeats
-    the one before it, in steps of a tenth of the text.
+    Features are the distinct words, their first ``STEM`` and last three bytes, and how often
+    a word repeats the one before it, in steps of a tenth of the text. Beginnings gather what
+    many rare forms of a word tell, which matters in languages with few rated texts.
     """
     for first, end in chunks(texts, CHUNK_BYTES):
         part = [t or b"" for t in texts[first:end]]
@@ -36,6 +39,9 @@ def text_features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.nd
             continue
         doc = np.searchsorted(np.cumsum([len(t) + 1 for t in part]), starts, side="right")
         word = word_hashes(data, starts, ends)
+        stem = np.full(len(word), 1 << 56, dtype=np.uint64)
+        for i in range(STEM):
+            stem += np.where(starts + i < ends, data[np.minimum(starts + i, ends - 1)], 0).astype(np.uint64) << np.uint64(8 * i)
         last = np.maximum(ends - 3, starts)
         tail = mixed(data[last].astype(np.uint64) + (data[np.minimum(last + 1, ends - 1)].astype(np.uint64) << np.uint64(8))
                      + (data[ends - 1].astype(np.uint64) << np.uint64(16)) + np.uint64(1 << 32))
@@ -44,8 +50,8 @@ def text_features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.nd
         share = np.bincount(doc, same, len(part)) * 10 // np.maximum(np.bincount(doc, minlength=len(part)), 1)
         there = np.unique(doc)
         repeats = mixed(share[there].astype(np.uint64) + np.uint64(1 << 40))
-        texts_of = np.concatenate([doc, doc, there]).astype(np.uint64)
-        keys = np.unique((texts_of << np.uint64(BITS)) | (np.concatenate([word, tail, repeats]) >> np.uint64(64 - BITS)))
+        texts_of = np.concatenate([doc, doc, doc, there]).astype(np.uint64)
+        keys = np.unique((texts_of << np.uint64(BITS)) | (np.concatenate([word, mixed(stem), tail, repeats]) >> np.uint64(64 - BITS)))
         yield (keys >> np.uint64(BITS)).astype(np.int64) + first, (keys & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
 

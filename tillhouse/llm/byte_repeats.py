@@ -1,10 +1,9 @@
-"""Remove long byte strings that repeat, by prefix doubling over sorted positions.
+"""Remove long byte strings that repeat, by hashes of half windows around chosen positions.
 
-Spark first sorts chosen positions by the rank of their next half window, and drops those
-whose half window occurs once. Of the positions that are left, every window start is sorted
-by a pair of ranks: that of its first half and that of the half behind it. Equal pairs are
-equal windows, which is the threshold, so no further doubling is needed. See ``repeats``
-for how positions are chosen and why none is missed.
+Spark first groups chosen positions by the hash of their next half window, and drops those
+whose half window occurs once. Around the positions that are left, every window start is
+compared by a pair of hashes: that of its first half and that of its last half. Equal pairs
+are equal windows. See ``repeats`` for how positions are chosen and why none is missed.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ def _byte_values(text: bytes) -> np.ndarray:
 
 
 def _rank_pairs(width: int, earlier: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sort all window starts in pieces of text by the ranks of both halves; return those that repeat."""
+    """Sort all window starts in pieces of text by the hashes of both halves; return those that repeat."""
     half = -(-width // 2)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

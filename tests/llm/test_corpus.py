@@ -55,6 +55,23 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(spark.createDataFrame(odd[:4], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_no_task_gets_all_queries_of_a_shard(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((400, 12)))], "vec_id long, embedding array<double>")
+    whole = sorted(neighbours.nearest(vectors, k=5).collect())
+    sizes, in_blocks = [], neighbours.in_blocks
+
+    def watched(*sides):
+        held, dealt = in_blocks(*sides)
+        sizes.extend(r["count"] for r in dealt.groupBy("shard", "block").count().collect())
+        return held, dealt
+
+    monkeypatch.setattr(neighbours, "in_blocks", watched)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 4)
+    assert sorted(neighbours.nearest(vectors, k=5).collect()) == whole
+    assert sum(sizes) == 20 and max(sizes) < 12
+
+
 def test_grades_on_held_out_texts(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices("abcdefgh", k=3))

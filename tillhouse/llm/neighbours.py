@@ -29,6 +29,8 @@ from tillhouse.llm.rows import settled
 BLOCK = 16
 SHARD_ROWS = 8_192
 QUERIES_AT_ONCE = 128
+#: Queries that meet a shard in one task, about.
+BLOCK_QUERIES = 16_384
 #: Sampled vectors from which a query's bound is taken.
 BOUND_SAMPLE = 2_048
 #: Standard errors by which a partial distance must exceed the bound before a candidate is dropped.
@@ -155,6 +157,14 @@ def _shards(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return first, parts, shard + 1
 
 
+def in_blocks(candidates: DataFrame, queries: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``block``: queries are dealt over the blocks and vectors copied into each, so that no task gets all queries of a shard."""
+    return (
+        candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+        queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")),
+    )
+
+
 def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, probe_share: float = 0.6, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for each row whose id is divisible by ``query_every``.
 
@@ -215,7 +225,8 @@ def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, probe_share:
                      pa.array([lists[r].astype(np.int32).tobytes() for r in row], pa.binary()), pa.array(np.concatenate(shards).astype(np.int32))],
                     names=["query_id", "query", "bound", "lists", "shard"])
 
-    queries = rows.filter(F.col("vec_id") % query_every == 0).mapInArrow(seed, f"query_id long, query {kind}, bound double, lists binary, shard int")
+    chosen = rows.filter(F.col("vec_id") % query_every == 0)
+    queries = chosen.mapInArrow(seed, f"query_id long, query {kind}, bound double, lists binary, shard int")
 
     def search(found: pa.Table, asked: pa.Table) -> pa.Table:
         parts_found = []
@@ -237,7 +248,8 @@ def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, probe_share:
         columns = [np.concatenate(c) for c in zip(*parts_found, strict=True)] if parts_found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
         return pa.table([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
-    near = candidates.groupBy("shard").cogroup(queries.groupBy("shard")).applyInArrow(search, result)
+    held, dealt = in_blocks(candidates, queries, max(1, -(-chosen.count() // BLOCK_QUERIES)))
+    near = held.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block")).applyInArrow(search, result)
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -115,8 +115,9 @@ def drop_common_lines(docs: DataFrame, least_docs: int = 5, least_chars: int = 4
     runs = LineRuns(least_docs)
     for number in range(len(bounds), -1, -1):
         runs.add(lines.filter(F.col("batch") == number))
-    # Written at once, so that Spark may split a line that very many documents have.
-    gone = settled(lines.join(runs.common(), HASH).filter("doc < last").select("doc", "tag", "at"))
+    # Both are written at once, so that Spark may split a line that very many documents have.
+    common = settled(runs.common())
+    gone = settled(lines.join(common, HASH).filter("doc < last").select("doc", "tag", "at"))
     places = settled(gone.groupBy("doc", "tag").agg(F.sort_array(F.collect_set("at")).alias("dropped")))
     texts = docs.select(*key_of(id_col, text_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rest = _with(F.split("text", "\n", -1), lambda all_: F.transform(

@@ -23,9 +23,9 @@ UNIT = 10**9
 #: Small letters for capital ones and a space for every other ASCII character; all others are part of terms.
 FOLDED = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 PIECE = 1 << 20
-#: Counted terms that a task holds before it passes them on.
-HELD_TERMS = 300_000
-COUNTED = "lang string, source string, term binary, n long, docs long"
+#: Terms, counted by source, that a task holds before it passes them on.
+HELD_TERMS = 600_000
+COUNTED = "lang string, term binary, docs long, source array<string>, n array<long>"
 
 
 def _pieces(text: bytes) -> Iterator[bytes]:
@@ -39,21 +39,26 @@ def _pieces(text: bytes) -> Iterator[bytes]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term by language and source, added up over a slice of documents."""
-    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    """Documents and, by source, occurrences of each term of a language, added up over a slice of documents."""
+    held: dict[str, tuple[Counter, dict[str, Counter]]] = {}
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (times, docs) in held.items():
-            n = len(times)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), pa.array(times.keys(), pa.binary()),
-                 pa.array(times.values(), pa.int64()), pa.array([docs[t] for t in times], pa.int64())], names=["lang", "source", "term", "n", "docs"])
+        for lang, (docs, sources) in held.items():
+            parts = [pa.table({"term": pa.array(times.keys(), pa.binary()), "source": pa.array([source] * len(times), pa.string()), "n": pa.array(times.values(), pa.int64())})
+                     for source, times in sources.items()]
+            terms = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("source", "list"), ("n", "list")]).combine_chunks()
+            for part in terms.to_batches():
+                term = part.column("term")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(term), pa.string()), term, pa.array([docs[t] for t in term.to_pylist()], pa.int64()), part.column("source_list"), part.column("n_list")],
+                    names=["lang", "term", "docs", "source", "n"])
         held.clear()
 
     size = 0
     for batch in batches:
         for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text"), strict=True):
-            times, docs = held.setdefault((lang, source), (Counter(), Counter()))
+            docs, sources = held.setdefault(lang, (Counter(), {}))
+            times = sources.setdefault(source, Counter())
             before, own = len(times), set()
             for piece in _pieces(text.as_py().translate(FOLDED)):
                 terms = piece.split()
@@ -69,11 +74,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def kept_terms(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``term``, its ``total`` and its ``counts`` by source, for terms in at least ``least`` documents of the language."""
-    rows = docs.mapInArrow(_count, COUNTED).repartition("lang", "term")
-    by_source = rows.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    terms = by_source.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("total"), F.array_sort(F.collect_list(F.struct("source", "n"))).alias("counts"))
-    return terms.filter(F.col("docs") >= least).select("lang", F.col("term").cast("string").alias("term"), "total", "counts")
+    # Nearly all terms are rare; they go before their sources are told apart.
+    found = F.sum("docs").over(W.partitionBy("term", "lang"))
+    frequent = docs.mapInArrow(_count, COUNTED).withColumn("found", found).filter(F.col("found") >= least)
+    by_source = frequent.select("term", "lang", F.inline(F.arrays_zip("source", "n"))).groupBy("term", "lang", "source").agg(F.sum("n").alias("n"))
+    terms = by_source.groupBy("term", "lang").agg(F.sum("n").alias("total"), F.array_sort(F.collect_list(F.struct("source", "n"))).alias("counts"))
+    return terms.select("lang", F.col("term").cast("string").alias("term"), "total", "counts")
 
 
 def _share(count: str, size: str) -> Column:

@@ -122,7 +122,8 @@ def drop_common_lines(docs: DataFrame, least_docs: int = 5, least_chars: int = 4
     texts = docs.select(*key_of(id_col, text_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rest = _with(F.split("text", "\n", -1), lambda all_: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("dropped")), lambda i: F.get(all_, i)))
-    return texts.join(places, ["doc", "tag"], "left").select(
+    # The places grow with the texts, so they are never broadcast.
+    return texts.join(places.hint("merge"), ["doc", "tag"], "left").select(
         original_id(docs, id_col).alias("doc_id"), (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
         F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("kept"))

@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.llm import fingerprints, licences, mixing, neighbours, packing, quality, token_counts
@@ -55,21 +56,48 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(spark.createDataFrame(odd[:4], "vec_id long, embedding array<double>")).count() == 0
 
 
-def test_no_task_gets_all_queries_of_a_shard(spark, monkeypatch):
+def test_queries_stream_past_a_shard(spark, monkeypatch):
     rng = np.random.default_rng(4)
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((400, 12)))], "vec_id long, embedding array<double>")
     whole = sorted(neighbours.nearest(vectors, k=5).collect())
-    sizes, in_blocks = [], neighbours.in_blocks
+    sizes, sorted_shards = [], neighbours.sorted_shards
 
     def watched(*sides):
-        held, dealt = in_blocks(*sides)
-        sizes.extend(r["count"] for r in dealt.groupBy("shard", "block").count().collect())
-        return held, dealt
-
-    monkeypatch.setattr(neighbours, "in_blocks", watched)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 4)
+        both = sorted_shards(*sides)
+        parts = neighbours.same_shard(iter(both.toArrow().to_batches(max_chunksize=50)))
+        sizes.extend((len(set(p.column("shard").to_pylist())), len(set(p.column("asks").to_pylist())), p.num_rows) for p in parts if p.column("asks")[0].as_py())
+        return both
+
+    monkeypatch.setattr(neighbours, "sorted_shards", watched)
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 4)
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 90)
     assert sorted(neighbours.nearest(vectors, k=5).collect()) == whole
-    assert sum(sizes) == 20 and max(sizes) < 12
+    # No task holds more than a few queries at once, though each shard meets most of them.
+    assert sum(n for _, _, n in sizes) > 20 and {s[:2] for s in sizes} == {(1, 1)} and max(n for _, _, n in sizes) == 4
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_equal_unit_vectors_are_all_found(spark, seed):
+    rng = np.random.default_rng(seed)
+    vectors = rng.standard_normal((1000, 64))
+    vectors[rng.permutation(1000)[:300]] = vectors[0]
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    got = neighbours.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>"), lists=1 + 9 * (seed % 2)).collect()
+    assert len(got) == 50 * 20
+    same = np.flatnonzero((vectors == vectors[0]).all(axis=1)).tolist()
+    for q in same:
+        if q % 20 == 0:
+            assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == [i for i in same if i != q][:20]
+
+
+@pytest.mark.parametrize("lists", [4, 30])
+def test_recall_with_several_lists(spark, lists):
+    vectors = np.random.default_rng(9).standard_normal((1500, 32))
+    got = neighbours.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), k=10, lists=lists).collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
+    best = {(q * 20, int(v)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :10]) for v in row}
+    assert len(best & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(best)
 
 
 def test_grades_on_held_out_texts(spark):

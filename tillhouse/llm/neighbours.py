@@ -29,12 +29,12 @@ from tillhouse.llm.rows import settled
 BLOCK = 16
 SHARD_ROWS = 8_192
 QUERIES_AT_ONCE = 128
-#: Queries that meet a shard in one task, about.
-BLOCK_QUERIES = 16_384
 #: Sampled vectors from which a query's bound is taken.
 BOUND_SAMPLE = 2_048
 #: Standard errors by which a partial distance must exceed the bound before a candidate is dropped.
 CERTAINTY = 3.0
+#: Rounding error of a distance in single precision, as a share of the squared lengths; equal vectors may seem this far apart.
+ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -80,11 +80,11 @@ def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     return once.filter(F.size("vector") == (size["size"] if size else 0))
 
 
-def fit_index(vectors: DataFrame, sample: int = 20_000, rounds: int = 8, seed: int = 5) -> Index | None:
+def fit_index(vectors: DataFrame, lists: int | None = None, sample: int = 20_000, rounds: int = 8, seed: int = 5) -> Index | None:
     """Fit the index to at most ``sample`` vectors, chosen by the hash of their id; None without vectors.
 
-    There are about as many lists as the root of the number of vectors, but at least 16
-    sampled vectors for each, and one list only for fewer than 10,000 vectors.
+    Unless ``lists`` says how many there are, there are about as many lists as the root of
+    the number of vectors, but at least 16 sampled vectors for each.
     """
     size = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))).alias("longest")).first()
     if not size["n"]:
@@ -95,7 +95,7 @@ def fit_index(vectors: DataFrame, sample: int = 20_000, rounds: int = 8, seed: i
     turn = np.linalg.qr(random.standard_normal((found.shape[1] + 1,) * 2))[0]
     index = Index(np.zeros((1, len(turn))), turn, size["longest"], found, ids)
     turned = index.turned(found)
-    lists = 1 if size["n"] < 10_000 else min(int(size["n"] ** 0.5), len(found) // 16)
+    lists = max(1, min(lists or int(size["n"] ** 0.5), len(found) // 16))
     centres = turned[random.permutation(len(turned))[:lists]]
     for _ in range(rounds):
         nearest = Index(centres, turn, size["longest"], found, ids).by_nearness(turned, 1)[:, 0]
@@ -124,12 +124,13 @@ def scan(index: Index, query: np.ndarray, bound: np.ndarray, probed: np.ndarray,
     """
     a, b = index.turned_queries(query).astype(np.float32), index.turned(vectors).astype(np.float32)
     dims = a.shape[1]
-    limit = (np.einsum("ij,ij->i", query, query) + index.longest - 2 * bound).astype(np.float32)
+    squares = np.einsum("ij,ij->i", query, query) + index.longest
+    limit, slack = (squares - 2 * bound).astype(np.float32), (ROUNDING * squares).astype(np.float32)
     left, so_far, pairs = probed, np.zeros(probed.shape, dtype=np.float32), None
     for start in range(0, dims, BLOCK):
         end = min(start + BLOCK, dims)
         error = (2 * (dims - end) / (end * (dims + 2))) ** 0.5
-        most = limit * (end / dims * (1 + CERTAINTY * error) + 1e-4)
+        most = limit * (end / dims * (1 + CERTAINTY * error) + 1e-4) + slack
         x, y = a[:, start:end], b[:, start:end]
         if pairs is None:
             so_far += np.einsum("ij,ij->i", x, x)[:, None] + np.einsum("ij,ij->i", y, y)[None, :] - 2 * x @ y.T
@@ -157,27 +158,39 @@ def _shards(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return first, parts, shard + 1
 
 
-def in_blocks(candidates: DataFrame, queries: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``block``: queries are dealt over the blocks and vectors copied into each, so that no task gets all queries of a shard."""
-    return (
-        candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-        queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")),
-    )
+def sorted_shards(candidates: DataFrame, queries: DataFrame) -> DataFrame:
+    """Both sides together, each shard in one piece with its vectors before the queries that look into it."""
+    vectors = candidates.select("shard", F.lit(False).alias("asks"), F.col("vec_id").alias("id"), "vector", "list", F.lit(None).cast("double").alias("bound"), F.lit(None).cast("binary").alias("lists"))
+    asking = queries.select("shard", F.lit(True).alias("asks"), F.col("query_id").alias("id"), F.col("query").alias("vector"), F.lit(None).cast("int").alias("list"), "bound", "lists")
+    return vectors.union(asking).repartition("shard").sortWithinPartitions("shard", "asks")
 
 
-def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, probe_share: float = 0.6, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def same_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that each holds either vectors or at most ``QUERIES_AT_ONCE`` queries of one shard."""
+    for batch in batches:
+        key = batch.column("shard").to_numpy() * 2 + batch.column("asks").to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            for start in range(a, b, QUERIES_AT_ONCE if key[a] % 2 else b - a or 1):
+                yield batch.slice(start, min(b - start, QUERIES_AT_ONCE) if key[a] % 2 else b - a)
+
+
+def nearest(
+    vectors: DataFrame, query_every: int = 20, k: int = 20, probe_share: float = 0.75, lists: int | None = None, id_col: str = "vec_id", vector_col: str = "embedding",
+) -> DataFrame:
     """The ``k`` nearest vectors found for each row whose id is divisible by ``query_every``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in
     double precision. A query looks into ``probe_share`` of the lists. That share suits
-    vectors without much structure; for clustered ones a few per cent are enough. See
+    vectors without much structure; for clustered ones a few per cent are enough. ``lists``
+    is how many there are, see ``fit_index``. See
     ``usable`` for the rows that take part. Fewer than ``k`` others give as many rows, and
     a table without usable vectors gives none.
     """
     spark = vectors.sparkSession
     result = "query_id long, vec_id long, score double"
     rows = usable(vectors, id_col, vector_col)
-    index = fit_index(rows)
+    index = fit_index(rows, lists)
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     probes = max(1, int(np.ceil(len(index.centres) * probe_share)))
@@ -228,28 +241,35 @@ def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, probe_share:
     chosen = rows.filter(F.col("vec_id") % query_every == 0)
     queries = chosen.mapInArrow(seed, f"query_id long, query {kind}, bound double, lists binary, shard int")
 
-    def search(found: pa.Table, asked: pa.Table) -> pa.Table:
-        parts_found = []
-        if found.num_rows and asked.num_rows:
-            vectors_, ids, lists = _matrix(found.column("vector")), found.column("vec_id").to_numpy(), found.column("list").to_numpy()
-            for start in range(0, asked.num_rows, QUERIES_AT_ONCE):
-                part = asked.slice(start, QUERIES_AT_ONCE)
-                query, query_ids = _matrix(part.column("query")), part.column("query_id").to_numpy()
-                looks = np.zeros((len(query), len(index.centres)), dtype=bool)
-                for row, own in enumerate(part.column("lists").to_pylist()):
-                    looks[row, np.frombuffer(own, dtype=np.int32)] = True
-                probed = looks[:, lists] & (query_ids[:, None] != ids[None, :])
-                # A bound just below the k-th best keeps equal scores in.
-                bound = part.column("bound").to_numpy()
-                i, j = scan(index, query, np.maximum(bound - 1e-9 * np.abs(bound), -1e15), probed, vectors_)
-                scores = np.einsum("ij,ij->i", query[i], vectors_[j])
-                best = _best(i, ids[j], scores, k)
-                parts_found.append((query_ids[i[best]], ids[j[best]], scores[best]))
-        columns = [np.concatenate(c) for c in zip(*parts_found, strict=True)] if parts_found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
-        return pa.table([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
-
-    held, dealt = in_blocks(candidates, queries, max(1, -(-chosen.count() // BLOCK_QUERIES)))
-    near = held.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block")).applyInArrow(search, result)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold the vectors of one shard at a time and let its queries stream past them."""
+        shard, held, found = None, [], None
+        for part in same_shard(batches):
+            if not part.num_rows:
+                continue
+            if part.column("shard")[0].as_py() != shard:
+                shard, held, found = part.column("shard")[0].as_py(), [], None
+            if not part.column("asks")[0].as_py():
+                held.append(part)
+                continue
+            if not held:
+                continue
+            if found is None:
+                own = pa.Table.from_batches(held)
+                found = _matrix(own.column("vector")), own.column("id").to_numpy(), own.column("list").to_numpy()
+            vectors_, ids, own_lists = found
+            query, query_ids = _matrix(part.column("vector")), part.column("id").to_numpy()
+            looks = np.zeros((len(query), len(index.centres)), dtype=bool)
+            for row, probed in enumerate(part.column("lists").to_pylist()):
+                looks[row, np.frombuffer(probed, dtype=np.int32)] = True
+            # A bound just below the k-th best keeps equal scores in.
+            bound = part.column("bound").to_numpy()
+            i, j = scan(index, query, np.maximum(bound - 1e-9 * np.abs(bound), -1e15), looks[:, own_lists] & (query_ids[:, None] != ids[None, :]), vectors_)
+            scores = np.einsum("ij,ij->i", query[i], vectors_[j])
+            best = _best(i, ids[j], scores, k)
+            yield pa.RecordBatch.from_arrays([pa.array(query_ids[i[best]]), pa.array(ids[j[best]]), pa.array(scores[best])], names=["query_id", "vec_id", "score"])
+
+    near = sorted_shards(candidates, queries).mapInArrow(search, result)
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

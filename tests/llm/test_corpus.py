@@ -189,7 +189,7 @@ def test_mix_comes_near_its_targets(spark):
     for source in {r.source for r in got}:
         own = [r for r in got if r.source == source]
         assert own[0].source_size == sum(r.size for r in own)
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 64 * 6
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 64
     again = mixing.words_taken(docs).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
     whole = mixing.mixed_documents(docs)
@@ -197,6 +197,13 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.words_taken(docs.limit(0)).count() == 0
 
 
+def test_small_sources_reach_their_target(spark):
+    # Weights 3, 1 and 2 leave more for a and b than they may take, twice their size.
+    docs = frame(spark, [(1, "w " * 40, "a"), (2, "w " * 70, "b"), (3, "w " * 90_000, "c")])
+    got = {r.source: (r.target, r.taken) for r in mixing.words_taken(docs).collect()}
+    assert got["a"] == (80, 80) and got["b"] == (140, 140) and abs(got["c"][1] - got["c"][0]) <= 64
+
+
 def test_boundaries_pad_least():
     lengths, counts = np.array([1, 4, 5, 9, 20]), np.array([7, 3, 2, 5, 1])
     waste = lambda ends: sum(c * (min(e for e in ends if e >= n) - n) for n, c in zip(lengths, counts))

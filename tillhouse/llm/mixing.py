@@ -52,7 +52,8 @@ def schedule(spark: SparkSession, blocks: list[int], takes: list[float], most: f
     """Slots in order: ``slot``, the index of its ``source`` and the ``block`` it takes.
 
     ``blocks`` has each source's number of blocks, ``takes`` how many to take of them. No
-    block is taken more than ``most`` times.
+    block is taken more than ``most`` times. The points fall almost evenly, so a source
+    comes a few slots short or over; what is over is left out, and what is missing comes last.
     """
     total, n = sum(takes), round(sum(takes))
     bounds, so_far = [], 0.0
@@ -64,8 +65,13 @@ def schedule(spark: SparkSession, blocks: list[int], takes: list[float], most: f
         "source", F.size(F.filter(point, lambda b: b <= _golden(F.col("slot"))))
     )
     ranked = running_total(slots, "source", F.expr(f"slot div {ROWS_PER_SHARD}"), [F.col("slot")], F.lit(1), "rank")
-    there = F.element_at(F.array(*[F.lit(b) for b in blocks]).cast("array<long>"), F.col("source") + 1)
-    return ranked.filter(F.col("rank") < there * most).select("slot", "source", F.pmod("rank", there).alias("block"))
+    wanted = [min(round(take), int(there * most)) for take, there in zip(takes, blocks, strict=True)]
+    found = {r["source"]: r["count"] for r in slots.groupBy("source").count().collect()}
+    late = [(source, rank) for source, number in enumerate(wanted) for rank in range(found.get(source, 0), number)]
+    last = spark.createDataFrame([(n + i, *x) for i, x in enumerate(late)], "slot long, source int, rank long")
+    of = lambda numbers: F.element_at(F.array(*[F.lit(x) for x in numbers]).cast("array<long>"), F.col("source") + 1)
+    every = ranked.select("slot", "source", "rank").union(last).filter(F.col("rank") < of(wanted))
+    return every.select("slot", "source", F.pmod("rank", of(blocks)).alias("block"))
 
 
 def mix_sources(
@@ -102,7 +108,9 @@ def mix_sources(
         known, "source_index", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)),
         [F.xxhash64("doc_id", F.lit(seed + 1)), F.col("doc_id"), F.col("size")], F.col("size"), "place",
     ))
-    slots = schedule(spark, [-(-sizes[s] // block_words) for s in names], [target[s] / block_words for s in names], most)
+    blocks = [-(-sizes[s] // block_words) for s in names]
+    # The last block of a source is shorter than the others, so all its blocks hold its size, not their number times 64.
+    slots = schedule(spark, blocks, [b * target[s] / max(sizes[s], 1) for s, b in zip(names, blocks, strict=True)], most)
     first, last = F.expr(f"place div {block_words}"), F.expr(f"(place + size - 1) div {block_words}")
     pieces = (
         placed.filter("size > 0")

@@ -3,7 +3,7 @@
     python -m tillhouse JOB STORE_FOLDER [--out FOLDER] [--show N] [--master local[8]]
 
 Without ``--out`` the first rows are printed; with it the result is written as
-Parquet. On a cluster, submit with ``spark-submit -m tillhouse`` and the cluster's
+Parquet. A job that returns a table of checks ends with an error if one of them fails. On a cluster, submit with ``spark-submit -m tillhouse`` and the cluster's
 session settings (``spark.checkpoint.dir`` names the shared folder for load outputs).
 """
 
@@ -14,6 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tillhouse.jobs import JOBS, JOBS_WITH_FOLDERS
+from tillhouse.plans.quality import raise_on_failure
 from tillhouse.session import ensure_checkpoint_dir, local_session
 
 
@@ -41,8 +42,11 @@ def main(argv: list[str] | None = None) -> None:
     result = job(spark, args.store, *[getattr(args, name) for name in options])
     if args.out:
         result.write.parquet(args.out)
+        result = spark.read.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if "passed" in result.columns:
+        raise_on_failure(result)
 
 
 if __name__ == "__main__":

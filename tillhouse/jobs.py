@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import analytics, customers, insights, model, nightly, payments, pricing, quality, regions, staging
+from tillhouse.plans import analytics, cross_selling, customers, insights, model, nightly, payment_matching, payments, pricing, quality, regions, staging
 from tillhouse.session import snapshot_folder
 from tillhouse.sources.raw import raw_layer
 from tillhouse.sources.store import Store
@@ -44,6 +44,8 @@ JOBS = {
         (insights, ["sales_cube", "approx_distinct_buyers", "rfm_segments", "daily_revenue_forecast",
                     "ab_test_comparison", "stock_cover_days"]),
         (customers, ["cohort_retention", "product_recommendations"]),
+        (cross_selling, ["cross_sell_pairs"]),
+        (payment_matching, ["stray_payment_matches"]),
     ]
     for name in names
 }

@@ -490,22 +490,20 @@ FROM facts"""
 
 
 def source_summary(spark: SparkSession, base: str | Store) -> DataFrame:
-    """Source-side revenue, active clients, top product by units and top payment method."""
+    """Source-side revenue, active clients, top product by units and top payment method: always one row."""
     from tillhouse.functions.labels import lower_rtrim
 
     store = store_of(spark, base)
     sales = store.store_sales
     head = sales.agg(sum_money("total_amount").alias("revenue"), F.countDistinct("client_id").alias("active_clients"))
-    units = sales.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    top_product = units.orderBy(F.col("units").desc(), F.col("product_id").asc()).limit(1).select(
-        F.col("product_id").alias("top_product_id"), F.col("units").cast("bigint").alias("top_product_units")
-    )
+    units = sales.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
     methods = store.payment_records.groupBy(lower_rtrim("method").alias("m")).agg(F.count(F.lit(1)).alias("n"))
-    top_method = methods.orderBy(F.col("n").desc(), F.col("m").asc()).limit(1).select(
-        F.col("m").alias("top_method"), F.col("n").alias("top_method_payments")
-    )
+    # The smallest of (-count, label) is the largest count and, of equal ones, the smallest label.
+    top_product = units.agg(F.min(F.struct(-F.col("units"), "product_id", "units")).alias("top_product"))
+    top_method = methods.agg(F.min(F.struct(-F.col("n"), "m", "n")).alias("top_method"))
     return one_row_join(head, top_product, top_method).select(
-        "revenue", "active_clients", "top_product_id", "top_product_units", "top_method", "top_method_payments"
+        "revenue", "active_clients", F.col("top_product.product_id").alias("top_product_id"), F.col("top_product.units").alias("top_product_units"),
+        F.col("top_method.m").alias("top_method"), F.col("top_method.n").alias("top_method_payments"),
     )
 
 

@@ -237,20 +237,21 @@ def ab_test_comparison(spark: SparkSession, base: str | Store, experiment: str =
                    for grp in ("A", "B") for c in ("customers", "buyers", "sales", "revenue", "sale_sq", "cust_sq")])
 
     def mean_var(total, sq, n):
-        mean = F.col(total) / F.col(n)
-        var = (F.col(sq) - F.col(n) * mean * mean) / (F.col(n) - 1)
+        mean = F.try_divide(total, n)
+        var = F.try_divide(F.col(sq) - F.col(n) * mean * mean, F.col(n) - 1)
         return mean, var
 
     rows = []
-    pa, pb = F.col("buyers_A") / F.col("customers_A"), F.col("buyers_B") / F.col("customers_B")
-    pooled = (F.col("buyers_A") + F.col("buyers_B")) / (F.col("customers_A") + F.col("customers_B"))
-    se = F.sqrt(pooled * (1 - pooled) * (1 / F.col("customers_A") + 1 / F.col("customers_B")))
-    rows.append(("conversion", pa, pb, (pb - pa) / se))
+    # Groups without customers, sales or variation have a null statistic.
+    pa, pb = F.try_divide("buyers_A", "customers_A"), F.try_divide("buyers_B", "customers_B")
+    pooled = F.try_divide(F.col("buyers_A") + F.col("buyers_B"), F.col("customers_A") + F.col("customers_B"))
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), F.col("customers_A")) + F.try_divide(F.lit(1), F.col("customers_B"))))
+    rows.append(("conversion", pa, pb, F.try_divide(pb - pa, se)))
     for metric, total, sq, n in (("basket", "revenue", "sale_sq", "sales"),
                                  ("revenue_per_customer", "revenue", "cust_sq", "customers")):
         ma, va = mean_var(f"{total}_A", f"{sq}_A", f"{n}_A")
         mb, vb = mean_var(f"{total}_B", f"{sq}_B", f"{n}_B")
-        rows.append((metric, ma, mb, (mb - ma) / F.sqrt(va / F.col(f"{n}_A") + vb / F.col(f"{n}_B"))))
+        rows.append((metric, ma, mb, F.try_divide(mb - ma, F.sqrt(F.try_divide(va, F.col(f"{n}_A")) + F.try_divide(vb, F.col(f"{n}_B"))))))
     parts = [wide.select(F.lit(m).alias("metric"), a.alias("value_a"), b.alias("value_b"),
                          (b - a).alias("difference"), z.alias("statistic"), _normal_sf(z).alias("p_value"))
              for m, a, b, z in rows]

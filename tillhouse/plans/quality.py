@@ -27,9 +27,10 @@ class ValidationError(RuntimeError):
 def raise_on_failure(report: DataFrame) -> DataFrame:
     """Raise :class:`ValidationError` if any row of a check table has ``passed`` false.
 
-    The check table is small (one row per check), so it is collected.
+    Warnings never fail; without a ``severity`` every check is an error. The check table is
+    small (one row per check), so it is collected.
     """
-    failed = [r for r in report.collect() if not r["passed"] and r["severity"] == "error"]
+    failed = [r for r in report.collect() if not r["passed"] and r.asDict().get("severity", "error") == "error"]
     if failed:
         raise ValidationError("; ".join(f"{r['check']}={r['count']}" for r in failed))
     return report
@@ -180,6 +181,7 @@ LENGTH_LIMITS = {
     ("payment_records", "method"): 50,
     ("payment_records", "status"): 20,
     ("sales_regions", "region_name"): 100,
+    ("sales_regions", "region_code"): 10,
 }
 
 #: Declared references: (table, column) -> (parent table, parent column).

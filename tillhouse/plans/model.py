@@ -373,17 +373,25 @@ def load_model(t: dict[str, DataFrame], model: str, out: TableStore,
     return written
 
 
+def checked_load(warehouse: Warehouse, t: dict[str, DataFrame], model: str, existing: dict[str, DataFrame] | None = None) -> TableStore:
+    """Write a model's tables into a new load and check them, without publishing it.
+
+    A load with empty tables only, or with a fact whose key no dimension has, raises
+    ``ValidationError``.
+    """
+    out = warehouse.new_load(model)
+    raise_on_failure(out.write("load_checks", written_checks(load_model(t, model, out, existing))))
+    return out
+
+
 def load_warehouse(warehouse: Warehouse, t: dict[str, DataFrame], model: str, increment: bool = False) -> dict[str, DataFrame]:
     """Load a model into a warehouse and publish it if its checks pass; return the published tables.
 
     An increment adds what is new to the published model. Otherwise the model is rebuilt.
-    A load with empty tables only, or with a fact whose key no dimension has, raises
-    ``ValidationError`` and leaves the published model as it was.
+    A load that fails its checks leaves the published model as it was.
     """
     existing = warehouse.tables(model) if increment else {}
-    out = warehouse.new_load(model)
-    report = out.write("load_checks", written_checks(load_model(t, model, out, existing)))
-    raise_on_failure(report.withColumn("severity", F.lit("error")))
+    out = checked_load(warehouse, t, model, existing)
     warehouse.publish(model, out, [*DIMENSIONS, "fact_sales"], added=["fact_sales"] if existing else [])
     return warehouse.tables(model)
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import UNKNOWN_REGION_NAME
 from tillhouse.plans.analytics import WITH_FACTS
 from tillhouse.plans.facts import sum_money
-from tillhouse.plans.model import OLAP, STAR, load_warehouse, stage_typed, typed_from_raw
+from tillhouse.plans.model import DIMENSIONS, OLAP, STAR, checked_load, stage_typed, typed_from_raw
 from tillhouse.plans.payments import PAYMENT_COLUMNS, PAYMENT_CSV_LOAD_SQL, load_payment_feed
 from tillhouse.plans.staging import extract_to_raw
 from tillhouse.sources.csv_files import load_csv_by_header
 from tillhouse.sources.store import STORE_TABLES, Store
-from tillhouse.sources.tables import SnapshotStore
+from tillhouse.sources.tables import SnapshotStore, TableStore
 from tillhouse.sources.warehouse import Warehouse
 
 RAW = "raw"
@@ -29,20 +29,28 @@ def revenue_by_method(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum("sales").cast("bigint").alias("sales"), sum_money("revenue").alias("revenue")).orderBy("region_name", "method")
 
 
+def load_layers(spark: SparkSession, store: Store, warehouse: Warehouse, load: TableStore) -> None:
+    """Rebuild RAW, STAR and OLAP from a store and publish them together, if the checks of both models pass.
+
+    Orphans found in RAW are reported in its ``raw_checks``.
+    """
+    typed = stage_typed(typed_from_raw(extract_to_raw(spark, store, load)), load)
+    changes = {RAW: {f"{name}_raw": [warehouse.place(load, f"{name}_raw")] for name in STORE_TABLES}}
+    for model in (STAR, OLAP):
+        out = checked_load(warehouse, typed, model)
+        changes[model] = {name: [warehouse.place(out, name)] for name in [*DIMENSIONS, "fact_sales"]}
+    warehouse.publish_all(changes)
+
+
 def nightly_run(spark: SparkSession, store: Store, payment_files: str, warehouse: Warehouse, snapshots: SnapshotStore) -> DataFrame:
-    """Load payment files, rebuild and publish RAW, STAR and OLAP, and report revenue from the published OLAP tables.
+    """Load payment files, rebuild and publish all layers, and report revenue from the published OLAP tables.
 
-    Orphans found in RAW are reported in its ``raw_checks``. A model whose own checks fail is
-    not published. The store is only read, so a second run over the same files gives the same rows.
+    The store is only read, so a second run over the same files gives the same rows.
     """
     load = warehouse.new_load(RAW)
     feed = load_csv_by_header(spark, payment_files, PAYMENT_COLUMNS)
     payments = load_payment_feed(spark, store, feed, load, snapshots)["payment_records"]
-    raw = extract_to_raw(spark, store.with_table("payment_records", payments), load)
-    warehouse.publish(RAW, load, [f"{name}_raw" for name in STORE_TABLES])
-    typed = stage_typed(typed_from_raw(raw), load)
-    load_warehouse(warehouse, typed, STAR)
-    load_warehouse(warehouse, typed, OLAP)
+    load_layers(spark, store.with_table("payment_records", payments), warehouse, load)
     return revenue_by_method(warehouse.tables(OLAP))
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import analytics, cross_selling, customers, insights, model, nightly, payment_matching, payments, pricing, quality, regions, staging
+from tillhouse.plans import (
+    analytics, breaks, cross_selling, customers, insights, model, nightly, payment_matching, payments, pricing, quality, regions, sketches, staging,
+)
 from tillhouse.session import snapshot_folder
 from tillhouse.sources.raw import raw_layer
 from tillhouse.sources.store import Store
@@ -46,6 +48,8 @@ JOBS = {
         (customers, ["cohort_retention", "product_recommendations"]),
         (cross_selling, ["cross_sell_pairs"]),
         (payment_matching, ["stray_payment_matches"]),
+        (sketches, ["basket_spread", "buyer_movement"]),
+        (breaks, ["revenue_breaks"]),
     ]
     for name in names
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import (
-    analytics, breaks, cross_selling, customers, insights, model, nightly, payment_matching, payments, pricing, quality, regions, sketches, staging,
+    analytics, breaks, cross_selling, customer_value, customers, insights, model, nightly, payment_matching, payments, pricing, quality, regions, sketches, staging, uplift,
 )
 from tillhouse.session import snapshot_folder
 from tillhouse.sources.raw import raw_layer
@@ -50,6 +50,8 @@ JOBS = {
         (payment_matching, ["stray_payment_matches"]),
         (sketches, ["basket_spread", "buyer_movement"]),
         (breaks, ["revenue_breaks"]),
+        (uplift, ["promotion_uplift"]),
+        (customer_value, ["customer_value_forecast"]),
     ]
     for name in names
 }

@@ -110,7 +110,7 @@ SELECT price_key, product_id, price, price_tier, start_date, end_date, end_date
 FROM history"""
 
 
-def _facts_by_product_day(store: Store) -> DataFrame:
+def facts_by_product_day(store: Store) -> DataFrame:
     return sales_facts(store).groupBy("product_id", F.col("sale_date_time").cast("date").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")
     )
@@ -119,7 +119,7 @@ def _facts_by_product_day(store: Store) -> DataFrame:
 def revenue_by_price_tier(spark: SparkSession, base: str | Store) -> DataFrame:
     """Revenue per price tier, each sale taking the tier its product had on the sale date."""
     store = store_of(spark, base)
-    days = _facts_by_product_day(store)
+    days = facts_by_product_day(store)
     history = price_history(store.catalog_products, store.price_changes).select(
         F.col("product_id").alias("h_product"), "start_date", "end_date", "price_tier"
     )
@@ -201,7 +201,7 @@ FROM pairs JOIN pk ON pairs.product_id = pk.product_id JOIN mk ON pairs.promotio
 def promotion_sales_attribution(spark: SparkSession, base: str | Store) -> DataFrame:
     """Sales, revenue and share-weighted revenue per promotion while it runs."""
     store = store_of(spark, base)
-    days = _facts_by_product_day(store)
+    days = facts_by_product_day(store)
     pairs = bridge_pairs(store.promotion_links, store.catalog_products, store.promotions).join(
         store.promotions.select("promotion_id", "promotion_name", "start_date", "end_date"), "promotion_id"
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tillhouse.llm import byte_repeats, simhash, word_repeats
+from tillhouse.llm import byte_repeats, repeats, simhash, word_repeats
 from tillhouse.llm.components import connected
 
 SCHEMA = "doc_id long, text string, doc string, tag int, windows string"
@@ -42,8 +42,14 @@ def order(i):
     return (i is None, i or 0)
 
 
+@pytest.fixture(params=[5_000, 1], ids=["few places", "crowded"])
+def crowd(request, monkeypatch):
+    """With the smaller number nearly every phrase that is open at all is too frequent for one task."""
+    monkeypatch.setattr(repeats, "CROWD", request.param)
+
+
 @pytest.mark.parametrize("first_stays", [False, True])
-def test_repeated_bytes(spark, first_stays):
+def test_repeated_bytes(spark, crowd, first_stays):
     rows, width = odd_texts(), 60
     seen, first = Counter(), {}
     for i, text in rows:
@@ -69,7 +75,7 @@ def test_texts_without_repeats_keep_columns_and_clean_rows(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: "é" * 300, 2: "x", 3: "clean text", 4: None}
 
 
-def test_repeated_words(spark):
+def test_repeated_words(spark, crowd):
     rows, width, first = odd_texts(), 13, {}
     for i, text in rows:
         words = (text or "").encode().split()
@@ -81,6 +87,18 @@ def test_repeated_words(spark):
     assert sorted((str(r.doc_id), r.n_words, r.kept) for r in got) == sorted(want)
 
 
+def test_a_phrase_in_very_many_texts(spark):
+    # Invented: one phrase in 12,000 texts with other words around it; every 50th text also repeats what follows in the one before.
+    rng = random.Random(8)
+    phrase, last, rows = "the quick brown fox jumps over it", "", []
+    for i in range(12_000):
+        tail = " ".join(str(rng.random()) for _ in range(9))
+        last = last if i % 50 == 1 else tail
+        rows.append((i, f"{rng.random()} {phrase} {last} {i}"))
+    got = {r.doc_id: r.n_words - len(r.kept.split()) for r in word_repeats.remove_repeated_words(frame(spark, rows)).collect()}
+    assert got == {i: 16 * (i % 50 == 1) for i, _ in rows}
+
+
 def test_an_automaton_knows_every_passage():
     rng = random.Random(4)
     texts = [[rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randint(0, 40))] for _ in range(12)]

@@ -15,6 +15,10 @@ windows around them hold, from the first window to the last:
 
 Copies within a slice of documents are told apart before the shuffle, so that a passage
 found in very many documents sends one position for each slice.
+
+A frequent phrase can be open in very many places, each with other text around it. Too many to
+compare in one task, their windows are hashed one by one instead. Spark reduces these hashes to
+a count and the smallest id before it moves them.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from tillhouse.llm.rows import settled
 
 SEGMENT = 1 << 20
 SLICE_BYTES = 8 << 20
+#: Open places of one gram whose texts may meet in one task.
+CROWD = 5_000
 POSITION = "gram long, around long, doc long, tag int, first int, last int, n int"
 #: Null ids come last.
 NO_ID = (1 << 63) - 1
@@ -170,6 +176,27 @@ def _compare(earlier: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return compare
 
 
+def _hashed(units: Units, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, tag, text, places in zip(*(batch.column(c) for c in ("doc", "tag", "text", "places")), strict=True):
+                values = units(text.as_py())
+                first, last = (places.values.field(c).to_numpy() for c in ("first", "last"))
+                at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last, strict=True)])
+                window = np.concatenate([Rolling(values[a : b + width]).windows(width) for a, b in zip(first, last, strict=True)])
+                yield _batch({"window": window.view(np.int64), "doc": np.full(len(at), doc.as_py()), "tag": np.full(len(at), tag.as_py()), "at": at}, "window long, doc long, tag int, at int")
+
+    return hashed
+
+
+def _crowded_windows(texts: DataFrame, places: DataFrame, units: Units, width: int, earlier: bool) -> DataFrame:
+    """Repeated windows among places that are too many to compare: ``doc``, ``tag``, ``first``, ``last``."""
+    windows = settled(texts.join(places, ["doc", "tag"]).mapInArrow(_hashed(units, width), "window long, doc long, tag int, at int"))
+    seen = settled(windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    again = windows.join(seen, "window").filter("doc > earliest" if earlier else "n > 1")
+    return again.select("doc", "tag", F.col("at").alias("first"), F.col("at").alias("last"))
+
+
 def repeated_windows(
     texts: DataFrame, units: Units, width: int, gram: int, earlier: bool,
     piece: Callable[[bytes, list[tuple[int, int]]], list[bytes]], resolve: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -194,10 +221,14 @@ def repeated_windows(
                     [pa.array(grams, pa.int64()), pa.array([doc.as_py()] * len(grams), pa.int64()), pa.array([tag.as_py()] * len(grams), pa.int32()),
                      pa.array(first, pa.int32()), pa.array(pieces, pa.binary())], names=["gram", "doc", "tag", "first", "piece"])
 
-    places = compared.filter("open = 1").groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "first", "last")).alias("places"))
-    pieces = texts.join(places, ["doc", "tag"]).mapInArrow(cut, "gram long, doc long, tag int, first int, piece binary")
+    opened = compared.filter("open = 1")
+    crowded = settled(opened.groupBy("gram").count().filter(F.col("count") > CROWD).select("gram"))
+    by_text = lambda found: found.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "first", "last")).alias("places"))
+    pieces = texts.join(by_text(opened.join(crowded, "gram", "left_anti")), ["doc", "tag"]).mapInArrow(cut, "gram long, doc long, tag int, first int, piece binary")
     found = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(resolve, "doc long, tag int, first int, last int")
     every = compared.filter("open = 0").select("doc", "tag", "first", "last").union(found)
+    if not crowded.isEmpty():
+        every = every.union(_crowded_windows(texts, by_text(opened.join(crowded, "gram", "left_semi")), units, width, earlier))
     return every.groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tillhouse.llm import byte_repeats, repeats, simhash, word_repeats
+from tillhouse.llm import byte_repeats, simhash, word_repeats
 from tillhouse.llm.components import connected
 
 SCHEMA = "doc_id long, text string, doc string, tag int, windows string"
@@ -42,10 +42,11 @@ def order(i):
     return (i is None, i or 0)
 
 
-@pytest.fixture(params=[5_000, 1], ids=["few places", "crowded"])
+@pytest.fixture(params=[20_000, 1], ids=["few places", "crowded"])
 def crowd(request, monkeypatch):
     """With the smaller number nearly every phrase that is open at all is too frequent for one task."""
-    monkeypatch.setattr(repeats, "CROWD", request.param)
+    for module in (byte_repeats, word_repeats):
+        monkeypatch.setattr(module, "CROWD", request.param)
 
 
 @pytest.mark.parametrize("first_stays", [False, True])

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.hashing import BYTE_VALUES, Rolling
 from tillhouse.llm.repeats import covered, key_of, keyed, ranges_of, repeated_windows, whole_runs
 
+#: Pieces with a common gram whose windows may be sorted together, some 400 MB.
+CROWD = 20_000
+
 
 def _byte_values(text: bytes) -> np.ndarray:
     return BYTE_VALUES[np.frombuffer(text, dtype=np.uint8)]
@@ -53,7 +56,7 @@ def _repeats(docs: DataFrame, width: int, id_col: str, text_col: str, first_stay
     """``docs`` as a column ``row``, with ``cut``: the removed ``spans`` and the ``kept`` bytes of its text."""
     found = repeated_windows(
         keyed(docs, id_col, text_col), _byte_values, width, -(-width // 2), first_stays,
-        lambda text, places: [text[a:b] for a, b in places], _rank_pairs(width, first_stays))
+        lambda text, places: [text[a:b] for a, b in places], _rank_pairs(width, first_stays), CROWD)
 
     @F.arrow_udf("spans array<struct<start: int, end: int>>, kept binary")
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:

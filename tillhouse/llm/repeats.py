@@ -35,8 +35,6 @@ from tillhouse.llm.rows import settled
 
 SEGMENT = 1 << 20
 SLICE_BYTES = 8 << 20
-#: Open places of one gram whose texts may meet in one task.
-CROWD = 5_000
 POSITION = "gram long, around long, doc long, tag int, first int, last int, n int"
 #: Null ids come last.
 NO_ID = (1 << 63) - 1
@@ -200,13 +198,15 @@ def _crowded_windows(texts: DataFrame, places: DataFrame, units: Units, width: i
 def repeated_windows(
     texts: DataFrame, units: Units, width: int, gram: int, earlier: bool,
     piece: Callable[[bytes, list[tuple[int, int]]], list[bytes]], resolve: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    crowd: int,
 ) -> DataFrame:
     """All repeated windows of ``keyed`` texts: ``doc``, ``tag`` and ``windows``, ranges of window starts.
 
     With ``earlier``, a window counts only if it also starts in a document with a smaller
     id, otherwise if it also starts anywhere else. ``piece`` cuts ranges of units out of a
     text. ``resolve`` compares such pieces (``gram``, ``doc``, ``tag``, ``first``,
-    ``piece``), sorted by gram, and returns ranges (``doc``, ``tag``, ``first``, ``last``).
+    ``piece``), sorted by gram, and returns ranges (``doc``, ``tag``, ``first``, ``last``). At
+    most ``crowd`` pieces of one gram meet there; the windows of more frequent ones are hashed.
     """
     positions = texts.mapInArrow(_scan(units, width, gram, earlier), POSITION)
     compared = settled(positions.repartition("gram").sortWithinPartitions("gram").mapInArrow(
@@ -222,7 +222,7 @@ def repeated_windows(
                      pa.array(first, pa.int32()), pa.array(pieces, pa.binary())], names=["gram", "doc", "tag", "first", "piece"])
 
     opened = compared.filter("open = 1")
-    crowded = settled(opened.groupBy("gram").count().filter(F.col("count") > CROWD).select("gram"))
+    crowded = settled(opened.groupBy("gram").count().filter(F.col("count") > crowd).select("gram"))
     by_text = lambda found: found.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "first", "last")).alias("places"))
     pieces = texts.join(by_text(opened.join(crowded, "gram", "left_anti")), ["doc", "tag"]).mapInArrow(cut, "gram long, doc long, tag int, first int, piece binary")
     found = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(resolve, "doc long, tag int, first int, last int")

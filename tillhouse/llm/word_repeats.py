@@ -25,6 +25,8 @@ from tillhouse.llm.repeats import covered, keyed, original_id, ranges_of, repeat
 GRAM = 4
 #: References of one automaton; a shard may hold more only if all its passages share a gram.
 SHARD_ROWS = 2_000
+#: Passages with a common gram that one automaton may hold, some 100 MB.
+CROWD = 5_000
 
 
 class SuffixAutomaton:
@@ -132,7 +134,7 @@ def remove_repeated_words(docs: DataFrame, width: int = 13, id_col: str = "doc_i
     other. Null ids come after all others. Other columns are ignored.
     """
     texts = keyed(docs, id_col, text_col)
-    found = repeated_windows(texts, _word_values, width, min(GRAM, width), True, _pieces, _stream(width))
+    found = repeated_windows(texts, _word_values, width, min(GRAM, width), True, _pieces, _stream(width), CROWD)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,17 +12,28 @@ LAZY = [n for n in JOBS if not any(w in n for w in ("raw_to_", "star_to_", "csv_
                                                          "oltp_sync"))]
 
 
+MARKERS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY)
+@pytest.mark.parametrize("name", [n for n in LAZY if n != "revenue_breaks"])
 def test_no_python_udf(spark, sf_small, name):
     plan = _plan(JOBS[name](spark, sf_small))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
+    for marker in MARKERS:
         assert marker not in plan
 
 
+def test_breaks_are_searched_in_daily_totals_only(spark, sf_small):
+    # Splitting a series again and again has no form in SQL; the sales themselves never reach Python.
+    lines = _plan(JOBS["revenue_breaks"](spark, sf_small)).splitlines()
+    steps = [i for i, line in enumerate(lines) if any(marker in line for marker in MARKERS)]
+    assert len(steps) == 1 and "FlatMapGroupsInPandas" in lines[steps[0]]
+    assert any("HashAggregate" in line and "date" in line for line in lines[steps[0]:])
+
+
 def test_sales_by_region_scan_is_pruned(spark, sf_small):
     plan = _plan(JOBS["sales_by_region"](spark, sf_small))
     scans = [line for line in plan.splitlines() if "store_sales.parquet" in line]

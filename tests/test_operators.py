@@ -112,3 +112,11 @@ def test_text_keys_number_in_order_over_several_buckets(spark):
     got = {r.k: r.n for r in K.number_rows(df, "k", "n", buckets=7).collect()}
     assert got == {w: i for i, w in enumerate(sorted(words, key=lambda w: w.encode()), 1)}
     assert K._with_bucket(df, "k", 7, False).select("_bucket").distinct().count() > 3
+
+
+def test_backfill_takes_the_mapped_value_or_the_default(spark):
+    rows = spark.createDataFrame([(1, None), (2, 9), (3, None)], "sale_id int, region_id int")
+    mapping = spark.createDataFrame([(1, 4), (2, 5)], "sale_id int, region_id int")
+    got = MG.backfill_from_mapping(rows, "sale_id", "region_id", mapping, 1)
+    assert got.columns == rows.columns and sorted(map(tuple, got.collect())) == [(1, 4), (2, 5), (3, 1)]
+    assert sorted(map(tuple, MG.backfill_from_mapping(rows, "sale_id", "region_id", None, 1).collect())) == [(1, 1), (2, 9), (3, 1)]

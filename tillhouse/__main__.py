@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--files", help="folder of payment CSV files, for jobs that load them")
     parser.add_argument("--warehouse", help="lasting warehouse folder, for jobs that load into one")
     parser.add_argument("--relabels", help="CSV of region_id, region_name, region_code, for region_reload")
+    parser.add_argument("--requests", help="CSV of client_id, for customer_erasure")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", help="run locally, e.g. local[8]; omit under spark-submit")

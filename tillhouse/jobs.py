@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import (
-    analytics, breaks, cross_selling, customer_value, customers, insights, model, nightly, payment_matching, payments, pricing, quality, regions, sketches, staging, uplift,
+    analytics, breaks, cross_selling, customer_value, customers, erasure, insights, model, nightly, payment_matching, payments, pricing, quality, regions, sketches, staging, uplift,
 )
 from tillhouse.session import snapshot_folder
 from tillhouse.sources.raw import raw_layer
@@ -86,11 +86,19 @@ def nightly_run(spark: SparkSession, store: str, files: str, warehouse: str) ->
     return nightly.nightly_run(spark, Store(spark, store), files, Warehouse(spark, warehouse), SnapshotStore(spark, snapshot_folder(spark)))
 
 
+def customer_erasure(spark: SparkSession, store: str, requests: str, warehouse: str) -> DataFrame:
+    """Erase the customers listed in CSV files (``client_id``) from a warehouse; return the older versions that are left to delete."""
+    listed = spark.read.option("header", True).schema("client_id bigint").csv(requests)
+    left = erasure.erase_customers(Warehouse(spark, warehouse), SnapshotStore(spark, snapshot_folder(spark)), listed)
+    return spark.createDataFrame([(path,) for path in left], "left_to_delete string")
+
+
 #: Job name -> function and the options it takes after (spark, store_folder).
 JOBS_WITH_FOLDERS = {
     "star_increment": (star_increment, ["warehouse"]),
     "raw_with_payment_files": (raw_with_payment_files, ["files"]),
     "region_reload": (region_reload, ["relabels"]),
     "payment_stream": (payment_stream, ["files", "warehouse"]),
+    "customer_erasure": (customer_erasure, ["requests", "warehouse"]),
     "nightly_run": (nightly_run, ["files", "warehouse"]),
 }

@@ -31,6 +31,7 @@ from tillhouse.functions.parsing import parse_amount, parse_id, parse_timestamp
 from tillhouse.operators.keys import assign_surrogate_keys, number_rows
 from tillhouse.operators.merge import dedupe_rows, drop_blank, insert_if_absent, latest_per_key
 from tillhouse.plans.common import store_of, with_scalars
+from tillhouse.plans.erasure import apply_erasures
 from tillhouse.plans.quality import raise_on_failure
 from tillhouse.session import run_folder
 from tillhouse.sources.raw import raw_layer
@@ -377,9 +378,10 @@ def checked_load(warehouse: Warehouse, t: dict[str, DataFrame], model: str, exis
     """Write a model's tables into a new load and check them, without publishing it.
 
     A load with empty tables only, or with a fact whose key no dimension has, raises
-    ``ValidationError``.
+    ``ValidationError``. Customers whose erasure was asked for get no name.
     """
     out = warehouse.new_load(model)
+    t = t | {"shop_customers": apply_erasures(warehouse, t["shop_customers"])}
     raise_on_failure(out.write("load_checks", written_checks(load_model(t, model, out, existing))))
     return out
 

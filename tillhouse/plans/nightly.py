@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import UNKNOWN_REGION_NAME
 from tillhouse.plans.analytics import WITH_FACTS
+from tillhouse.plans.erasure import apply_erasures
 from tillhouse.plans.facts import sum_money
 from tillhouse.plans.model import DIMENSIONS, OLAP, STAR, checked_load, stage_typed, typed_from_raw
 from tillhouse.plans.payments import PAYMENT_COLUMNS, PAYMENT_CSV_LOAD_SQL, load_payment_feed
@@ -34,6 +35,7 @@ def load_layers(spark: SparkSession, store: Store, warehouse: Warehouse, load: T
 
     Orphans found in RAW are reported in its ``raw_checks``.
     """
+    store = store.with_table("shop_customers", apply_erasures(warehouse, store.shop_customers))
     typed = stage_typed(typed_from_raw(extract_to_raw(spark, store, load)), load)
     changes = {RAW: {f"{name}_raw": [warehouse.place(load, f"{name}_raw")] for name in STORE_TABLES}}
     for model in (STAR, OLAP):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -139,10 +140,21 @@ def _file_system(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+def finished_paths(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Paths of the completely written tables under ``root`` that match a pattern."""
+    files, place = _file_system(spark, f"{root}/{pattern}/_SUCCESS")
+    above = len(urlsplit(root).path)
+    return [root + f.getPath().getParent().toUri().getPath()[above:] for f in files.globStatus(place) or []]
+
+
 def finished_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of the completely written tables under ``root`` that start with ``prefix``, last name first."""
-    files, pattern = _file_system(spark, f"{root}/{prefix}*/_SUCCESS")
-    return sorted((f.getPath().getParent().getName() for f in files.globStatus(pattern) or []), reverse=True)
+    return sorted((path.rpartition("/")[2] for path in finished_paths(spark, root, f"{prefix}*")), reverse=True)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
 
 
 class SnapshotStore:
@@ -171,11 +183,28 @@ class SnapshotStore:
         self.made.append(name)
         for old in self._complete(table)[self.keep:]:
             if old in self.made:
-                files, path = _file_system(self.spark, f"{self.root}/{old}")
-                files.delete(path, True)
-                self.made.remove(old)
+                self._drop(old)
         return f"{self.root}/{name}"
 
+    def _drop(self, name: str) -> None:
+        remove_folder(self.spark, f"{self.root}/{name}")
+        self.made.remove(name)
+
+    def stored(self, table: str) -> list[str]:
+        """Paths of all copies, also of those that are no longer kept, newest first."""
+        return [f"{self.root}/{name}" for name in self._complete(table)]
+
+    def replace(self, path: str, df: DataFrame) -> bool:
+        """Put ``df`` in the place of a copy that this object took; ``False``, with nothing changed, if another run took it."""
+        name = path.rpartition("/")[2]
+        if name not in self.made:
+            return False
+        # The longer name sorts right after the one it replaces.
+        df.write.parquet(f"{path}r")
+        self.made.append(f"{name}r")
+        self._drop(name)
+        return True
+
     def kept(self, table: str) -> list[str]:
         """Paths of the copies that can be restored, newest first."""
         return [f"{self.root}/{name}" for name in self._complete(table)[:self.keep]]

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.tables import TableStore
+from tillhouse.sources.tables import TableStore, finished_paths, remove_folder
 
 PUBLISHED = "version bigint, model string, name string, folders array<string>"
 
@@ -29,10 +29,33 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: list[str] = []
 
     def new_load(self, model: str) -> TableStore:
         """A new folder for the tables of one load."""
-        return TableStore(self.spark, f"{self.root}/loads/{model}-{uuid.uuid4().hex[:12]}")
+        load = TableStore(self.spark, f"{self.root}/loads/{model}-{uuid.uuid4().hex[:12]}")
+        self.made.append(load.root)
+        return load
+
+    def stored(self, names: Iterable[str]) -> list[str]:
+        """Paths of all versions of the tables with these names, published or not."""
+        return [path for name in names for path in finished_paths(self.spark, self.root, f"loads/*/{name}")]
+
+    def remove(self, path: str) -> bool:
+        """Remove a table that a load of this object wrote; ``False`` if it is not one of those."""
+        own = any(path.startswith(f"{load}/") for load in self.made)
+        if own:
+            remove_folder(self.spark, path)
+        return own
+
+    def models(self) -> list[str]:
+        """The models with published tables."""
+        try:
+            return sorted(r["model"] for r in self.spark.read.schema(PUBLISHED).parquet(f"{self.root}/published").select("model").distinct().collect())
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
 
     def _latest(self, model: str) -> tuple[int, dict[str, list[str]]]:
         """The model's latest version and the folders of its tables; version 0 before the first."""

@@ -20,17 +20,30 @@ from tillhouse.llm.hashing import chunks, mixed, word_hashes, word_spans
 
 BITS = 18
 CHUNK_BYTES = 1 << 20
-#: Bytes of a word's beginning that stand for its stem.
-STEM = 4
+#: Lengths in bytes of the word beginnings that stand for stems; at most 7.
+STEMS = (5, 6, 7)
+#: A feature of more than one in so many words of a text counts as frequent there.
+FREQUENT = 100
 
 
-def text_features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _frequent(feature: np.ndarray) -> np.ndarray:
+    """The features that say that other ones are frequent in a text."""
+    return (mixed(feature.astype(np.uint64) + np.uint64(1 << 50)) >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+def text_features(texts: list[bytes | None], weighty: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed features of whole texts, as (text number, feature) pairs, a chunk of texts at a time.
 
-    Features are the distinct words, their first ``STEM`` and last three bytes, and how often
-    a word repeats the one before it, in steps of a tenth of the text. Beginnings gather what
-    many rare forms of a word tell, which matters in languages with few rated texts.
+    Features are the distinct words, their beginnings (``STEMS``) and last three bytes, a second
+    feature for each of these that is frequent in the text, and how often a word repeats the
+    one before it, in steps of a tenth of the text. Beginnings gather what many rare forms of a
+    word tell, which matters in languages with few rated texts; a long text may hold any of
+    them once, so their frequency tells more. Every text with words has at least one feature.
+
+    ``weighty`` says of each feature whether it is wanted; others may then be left out.
     """
+    if weighty is not None:
+        weighty = weighty | weighty[_frequent(np.arange(len(weighty)))]
     for first, end in chunks(texts, CHUNK_BYTES):
         part = [t or b"" for t in texts[first:end]]
         data = np.frombuffer(b"\n".join(part), dtype=np.uint8)
@@ -38,21 +51,32 @@ def text_features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.nd
         if not len(starts):
             continue
         doc = np.searchsorted(np.cumsum([len(t) + 1 for t in part]), starts, side="right")
+        words = np.bincount(doc, minlength=len(part))
         word = word_hashes(data, starts, ends)
-        stem = np.full(len(word), 1 << 56, dtype=np.uint64)
-        for i in range(STEM):
-            stem += np.where(starts + i < ends, data[np.minimum(starts + i, ends - 1)], 0).astype(np.uint64) << np.uint64(8 * i)
         last = np.maximum(ends - 3, starts)
         tail = mixed(data[last].astype(np.uint64) + (data[np.minimum(last + 1, ends - 1)].astype(np.uint64) << np.uint64(8))
                      + (data[ends - 1].astype(np.uint64) << np.uint64(16)) + np.uint64(1 << 32))
+        hashes, stem = [word, tail], np.zeros(len(word), dtype=np.uint64)
+        for i in range(max(STEMS)):
+            stem += np.where(starts + i < ends, data[np.minimum(starts + i, ends - 1)], 0).astype(np.uint64) << np.uint64(8 * i)
+            if i + 1 in STEMS:
+                hashes.append(mixed(stem + np.uint64((i + 1) << 56)))
+        keys = []
+        for value in hashes:
+            feature = value >> np.uint64(64 - BITS)
+            wanted = slice(None) if weighty is None else weighty[feature]
+            keys.append((doc[wanted].astype(np.uint64) << np.uint64(BITS)) | feature[wanted])
+        key, count = np.unique(np.concatenate(keys), return_counts=True)
+        often = key[count * FREQUENT > words[(key >> np.uint64(BITS)).astype(np.int64)]]
         same = np.zeros(len(word), dtype=bool)
         same[1:] = (word[1:] == word[:-1]) & (doc[1:] == doc[:-1])
-        share = np.bincount(doc, same, len(part)) * 10 // np.maximum(np.bincount(doc, minlength=len(part)), 1)
-        there = np.unique(doc)
-        repeats = mixed(share[there].astype(np.uint64) + np.uint64(1 << 40))
-        texts_of = np.concatenate([doc, doc, doc, there]).astype(np.uint64)
-        keys = np.unique((texts_of << np.uint64(BITS)) | (np.concatenate([word, mixed(stem), tail, repeats]) >> np.uint64(64 - BITS)))
-        yield (keys >> np.uint64(BITS)).astype(np.int64) + first, (keys & np.uint64((1 << BITS) - 1)).astype(np.int64)
+        there = np.flatnonzero(words)
+        share = np.bincount(doc, same, len(part))[there] * 10 // words[there]
+        repeats = mixed(share.astype(np.uint64) + np.uint64(1 << 40)) >> np.uint64(64 - BITS)
+        of, low = np.uint64(BITS), np.uint64((1 << BITS) - 1)
+        key = np.unique(np.concatenate([
+            key, (often >> of << of) | _frequent(often & low).astype(np.uint64), (there.astype(np.uint64) << of) | repeats]))
+        yield (key >> of).astype(np.int64) + first, (key & low).astype(np.int64)
 
 
 def _scores(doc: np.ndarray, feature: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
@@ -76,17 +100,18 @@ class OrdinalModel:
     def chances(self, texts: list[bytes | None]) -> np.ndarray:
         """For each text the chances of a grade above the lowest, the second lowest and so on; 0 for a text without words."""
         score = np.full(len(texts), -np.inf)
-        for doc, feature in text_features(texts):
+        for doc, feature in text_features(texts, self.weights != 0):
             there = np.unique(doc)
             score[there] = _scores(doc, feature, self.weights, len(texts))[there]
         return np.where(np.isfinite(score)[:, None], _above(np.maximum(score, -1e9), self.thresholds), 0.0)
 
 
-def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 200, penalty: float = 1e-3, rate: float = 0.04, least: int = 5, telling: float = 4.0) -> OrdinalModel:
+def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 200, penalty: float = 1e-3, rate: float = 0.04, least: int = 5) -> OrdinalModel:
     """Fit the model to the hashed features and the ratings of texts by gradient descent with momentum and a step for each weight.
 
-    Features of fewer than ``least`` texts, and those whose texts' mean rating lies within
-    ``telling`` standard errors of the overall mean, keep the weight 0.
+    Features of fewer than ``least`` texts keep the weight 0. So do those whose texts' mean
+    rating is no further from the overall mean than chance alone would take one of as many
+    features: sqrt(2 ln n) standard errors for n of them.
     With fewer than two distinct ratings there is nothing to tell apart: no thresholds.
     """
     grades = tuple(sorted(set(ratings)))
@@ -98,7 +123,8 @@ def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 20
     apart = np.array(ratings, dtype=float) - np.mean(ratings)
     of = np.bincount(feature, minlength=len(weights))
     away = np.abs(np.bincount(feature, apart[doc], len(weights))) / (apart.std() * np.sqrt(np.maximum(of, 1)))
-    known = ((of >= least) & (away > telling))[feature]
+    common = of >= least
+    known = (common & (away > np.sqrt(2 * np.log(max(common.sum(), 1)))))[feature]
     doc, feature = doc[known], feature[known]
     reached = np.array(ratings)[:, None] >= np.array(grades[1:])[None, :]
     odds = np.clip(reached.mean(axis=0), 1e-3, 1 - 1e-3)

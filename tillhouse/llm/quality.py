@@ -8,6 +8,7 @@ From these follow a document's expected grade and the chance that it reaches a w
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -107,7 +108,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 200, penalty: float = 1e-3, rate: float = 0.04, least: int = 5) -> OrdinalModel:
-    """Fit the model to the hashed features and the ratings of texts by gradient descent with momentum and a step for each weight.
+    """Fit the model to the distinct hashed features and the ratings of texts by gradient descent with momentum and a step for each weight.
 
     Features of fewer than ``least`` texts keep the weight 0. So do those whose texts' mean
     rating is no further from the overall mean than chance alone would take one of as many
@@ -119,13 +120,16 @@ def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 20
     if len(grades) < 2:
         return OrdinalModel(weights, np.zeros(0), grades)
     n = len(features)
-    doc, feature = np.repeat(np.arange(n), [len(f) for f in features]), np.concatenate(features).astype(np.int64)
     apart = np.array(ratings, dtype=float) - np.mean(ratings)
-    of = np.bincount(feature, minlength=len(weights))
-    away = np.abs(np.bincount(feature, apart[doc], len(weights))) / (apart.std() * np.sqrt(np.maximum(of, 1)))
+    of, total = np.zeros(len(weights)), np.zeros(len(weights))
+    for own, value in zip(features, apart, strict=True):
+        of[own] += 1
+        total[own] += value
+    away = np.abs(total) / (apart.std() * np.sqrt(np.maximum(of, 1)))
     common = of >= least
-    known = (common & (away > np.sqrt(2 * np.log(max(common.sum(), 1)))))[feature]
-    doc, feature = doc[known], feature[known]
+    known = common & (away > np.sqrt(2 * np.log(max(common.sum(), 1))))
+    features = [own[known[own]] for own in features]
+    doc, feature = np.repeat(np.arange(n), [len(own) for own in features]), np.concatenate(features).astype(np.int64)
     reached = np.array(ratings)[:, None] >= np.array(grades[1:])[None, :]
     odds = np.clip(reached.mean(axis=0), 1e-3, 1 - 1e-3)
     thresholds = np.log((1 - odds) / odds)
@@ -174,7 +178,7 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) ->
     )
     rated = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "rating")
     rows = rated.mapInArrow(_feature_rows, "features binary, rating int").collect()
-    rows.sort(key=lambda r: (bytes(r.features), r.rating))
+    rows.sort(key=lambda r: (hashlib.sha256(r.features).digest(), r.rating))
     return fit_ordinal([np.frombuffer(r.features, dtype=np.int32) for r in rows], [r.rating for r in rows])
 
 

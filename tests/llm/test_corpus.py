@@ -225,3 +225,15 @@ def test_batches_hold_the_budget_and_every_row(spark):
         last = max(b for k, b in batches if k == bucket)
         assert sorted(r.slot for r in rows_in) == list(range(len(rows_in))) and (len(rows_in) == room or batch == last and len(rows_in) < room)
     assert packing.training_batches(frame(spark, [])).count() == 0
+
+
+def test_only_telling_features_reach_the_fit(spark, monkeypatch):
+    # Texts made up for the test: one telling word each, and many words that say nothing.
+    texts = [(i, ("fine" if i % 2 else "poor") + "".join(f" w{i * 50 + j}" for j in range(50)), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, rating int")
+    whole = quality.fit_ordinal([f for _, text, _ in texts for _, f in quality.text_features([text.encode()])], [r for _, _, r in texts])
+    sizes, fit = [], quality.fit_ordinal
+    monkeypatch.setattr(quality, "fit_ordinal", lambda features, ratings: sizes.extend(map(len, features)) or fit(features, ratings))
+    model = quality.fit_on_ratings(docs, docs)
+    assert len(sizes) == 200 and max(sizes) < 20
+    assert abs(model.weights - whole.weights).max() < 1e-6

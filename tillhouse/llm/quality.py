@@ -9,7 +9,7 @@ From these follow a document's expected grade and the chance that it reaches a w
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.hashing import chunks, mixed, word_hashes, word_spans
+from tillhouse.llm.rows import settled
 
 BITS = 18
 CHUNK_BYTES = 1 << 20
@@ -25,6 +26,10 @@ CHUNK_BYTES = 1 << 20
 STEMS = (5, 6, 7)
 #: A feature of more than one in so many words of a text counts as frequent there.
 FREQUENT = 100
+#: A feature of fewer rated texts tells nothing.
+LEAST = 5
+#: Texts that a step of the fit takes at a time, which bounds its working memory.
+FIT_TEXTS = 500
 
 
 def _frequent(feature: np.ndarray) -> np.ndarray:
@@ -107,12 +112,20 @@ class OrdinalModel:
         return np.where(np.isfinite(score)[:, None], _above(np.maximum(score, -1e9), self.thresholds), 0.0)
 
 
-def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 200, penalty: float = 1e-3, rate: float = 0.04, least: int = 5) -> OrdinalModel:
+def _telling(of: np.ndarray, total: np.ndarray, spread: float, least: int) -> np.ndarray:
+    """Features of at least ``least`` texts whose ratings differ from the mean by more than chance.
+
+    ``of`` counts a feature's texts and ``total`` sums how far their ratings are from the
+    mean. Chance alone would take one of n features sqrt(2 ln n) standard errors away.
+    """
+    common = of >= least
+    return common & (np.abs(total) / (spread * np.sqrt(np.maximum(of, 1))) > np.sqrt(2 * np.log(max(common.sum(), 1))))
+
+
+def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 200, penalty: float = 1e-3, rate: float = 0.04, least: int = LEAST) -> OrdinalModel:
     """Fit the model to the distinct hashed features and the ratings of texts by gradient descent with momentum and a step for each weight.
 
-    Features of fewer than ``least`` texts keep the weight 0. So do those whose texts' mean
-    rating is no further from the overall mean than chance alone would take one of as many
-    features: sqrt(2 ln n) standard errors for n of them.
+    Features that tell nothing (see ``_telling``) keep the weight 0.
     With fewer than two distinct ratings there is nothing to tell apart: no thresholds.
     """
     grades = tuple(sorted(set(ratings)))
@@ -125,17 +138,19 @@ def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 20
     for own, value in zip(features, apart, strict=True):
         of[own] += 1
         total[own] += value
-    away = np.abs(total) / (apart.std() * np.sqrt(np.maximum(of, 1)))
-    common = of >= least
-    known = common & (away > np.sqrt(2 * np.log(max(common.sum(), 1))))
-    features = [own[known[own]] for own in features]
-    doc, feature = np.repeat(np.arange(n), [len(own) for own in features]), np.concatenate(features).astype(np.int64)
+    known = _telling(of, total, apart.std(), least)
+    # The telling features are few, and numbered anew their weights fit into a processor's cache.
+    place, weights = np.cumsum(known, dtype=np.int32) - 1, np.zeros(known.sum())
+    parts = []
+    for first in range(0, n, FIT_TEXTS):
+        own = [place[f[known[f]]] for f in features[first : first + FIT_TEXTS]]
+        parts.append((first, len(own), np.repeat(np.arange(len(own), dtype=np.int32), [len(f) for f in own]), np.concatenate(own)))
     reached = np.array(ratings)[:, None] >= np.array(grades[1:])[None, :]
     odds = np.clip(reached.mean(axis=0), 1e-3, 1 - 1e-3)
     thresholds = np.log((1 - odds) / odds)
     mean, square, t_mean, t_square = np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(thresholds), np.zeros_like(thresholds)
     for step in range(1, rounds + 1):
-        p = _above(_scores(doc, feature, weights, n), thresholds)
+        p = _above(np.concatenate([_scores(doc, feature, weights, size) for _, size, doc, feature in parts]), thresholds)
         # Chance of the given grade is the difference of two neighbouring tail chances.
         full = np.hstack([np.ones((n, 1)), p, np.zeros((n, 1))])
         k = np.searchsorted(np.array(grades), np.array(ratings))
@@ -143,7 +158,10 @@ def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 20
         slope = full * (1 - full)
         chance = np.maximum(full[at, k] - full[at, k + 1], 1e-9)
         lower, upper = slope[at, k] / chance, slope[at, k + 1] / chance
-        g = np.bincount(feature, (upper - lower)[doc], len(weights)) / n + penalty * weights
+        push, g = upper - lower, np.zeros_like(weights)
+        for first, _, doc, feature in parts:
+            g += np.bincount(feature, push[first:][doc], len(g))
+        g = g / n + penalty * weights
         t = np.array([(lower * (k == j + 1)).sum() - (upper * (k == j)).sum() for j in range(len(thresholds))]) / n
         for value, grad, m, s in ((weights, g, mean, square), (thresholds, t, t_mean, t_square)):
             m *= 0.9
@@ -152,7 +170,9 @@ def fit_ordinal(features: list[np.ndarray], ratings: list[int], rounds: int = 20
             s += 0.01 * grad * grad
             value -= rate * (1 - step / (rounds + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
         thresholds.sort()
-    return OrdinalModel(weights, thresholds, grades)
+    every = np.zeros(len(known))
+    every[known] = weights
+    return OrdinalModel(every, thresholds, grades)
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,19 +186,56 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("rating")], names=["features", "rating"])
 
 
+def _feature_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of texts of each feature and the sum of their ratings."""
+    texts, ratings = np.zeros(1 << BITS, dtype=np.int64), np.zeros(1 << BITS, dtype=np.int64)
+    for batch in batches:
+        for features, rating in zip(batch.column("features").to_pylist(), batch.column("rating").to_pylist(), strict=True):
+            own = np.frombuffer(features, dtype=np.int32)
+            texts[own] += 1
+            ratings[own] += rating
+    there = np.flatnonzero(texts)
+    yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array(texts[there]), pa.array(ratings[there])], names=["feature", "texts", "ratings"])
+
+
+def _only(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Leave out all but the known features; ``whole`` is a hash of what a text had."""
+    def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = batch.column("features").to_pylist()
+            own = [np.frombuffer(r, dtype=np.int32) for r in raw]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([hashlib.sha256(r).digest() for r in raw], pa.binary()), pa.array([f[known[f]].tobytes() for f in own], pa.binary()), batch.column("rating")],
+                names=["whole", "features", "rating"])
+
+    return only
+
+
 def fit_on_ratings(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) -> OrdinalModel:
     """Fit the model to documents (``doc_id``, ``text``) that have a rating (``doc_id``, integer ``rating``).
 
-    At most ``sample`` ratings are used, chosen by the hash of their id; the driver holds
-    the hashed features of that many texts and nothing else. Null ids and ratings are left out.
+    At most ``sample`` ratings are used, chosen by the hash of their id. Spark screens the
+    features of these texts, and the driver holds only the telling ones. Null ids and
+    ratings are left out.
     """
     chosen = (
         ratings.select("doc_id", F.col("rating").cast("int").alias("rating")).dropna()
         .orderBy(F.xxhash64("doc_id"), "doc_id", "rating").limit(sample)
     )
     rated = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "rating")
-    rows = rated.mapInArrow(_feature_rows, "features binary, rating int").collect()
-    rows.sort(key=lambda r: (hashlib.sha256(r.features).digest(), r.rating))
+    texts = settled(rated.mapInArrow(_feature_rows, "features binary, rating int"))
+    given = [(r["rating"], r["count"]) for r in texts.groupBy("rating").count().orderBy("rating").collect()]
+    if len(given) < 2:
+        return fit_ordinal([], [rating for rating, _ in given])
+    values, counts = np.array(given, dtype=float).T
+    mean = np.average(values, weights=counts)
+    totals = texts.mapInArrow(_feature_totals, "feature int, texts long, ratings long").groupBy("feature").agg(
+        F.sum("texts").alias("texts"), F.sum("ratings").alias("ratings")).filter(F.col("texts") >= LEAST).toArrow()
+    feature, of, total = (totals.column(c).to_numpy() for c in ("feature", "texts", "ratings"))
+    known = np.zeros(1 << BITS, dtype=bool)
+    known[feature] = _telling(of, total - of * mean, np.sqrt(np.average((values - mean) ** 2, weights=counts)), LEAST)
+    rows = texts.mapInArrow(_only(known), "whole binary, features binary, rating int").collect()
+    rows.sort(key=lambda r: (r.whole, r.rating))
     return fit_ordinal([np.frombuffer(r.features, dtype=np.int32) for r in rows], [r.rating for r in rows])
 
 

@@ -10,18 +10,21 @@ in place is not read again. Each micro-batch runs in ``foreachBatch``:
    that last set it, and the merge keeps, per payment id, the row with the
    greatest (file, line), so a replayed batch or a file arriving late changes
    nothing it should not;
-3. write only the touched part of the state as a new version and append it to a
-   manifest table. A version not yet in the manifest is never read, so a crash
-   mid-batch leaves the previous state current and the replay writes it again.
-
-The state is kept in ranges of payment ids. Ids follow payment time, so a
-delivery touches the few most recent ranges: a batch rewrites those ranges, not
-the whole table, and the manifest keeps pointing at the untouched ones.
+3. write the batch's payments as a table of changes. Readers merge the changes with the
+   state, so a batch never rewrites payments that it does not name. A crash mid-batch
+   leaves an unfinished table, which is never read, and the replay writes it again.
+
+Tables of changes are merged with earlier ones that span no more batches, so there are
+few of them however many batches came. Once they hold a quarter as many rows as the
+state, they are merged into it: what a batch costs grows with its own rows, not with the
+payments there are. The state is kept in ranges of payment ids, and only the ranges that
+changed are written anew and appended to a manifest table.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +34,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.plans.payments import PAYMENT_COLUMNS, clean_lines
 from tillhouse.sources.csv_files import number_lines, parse_csv_lines
+from tillhouse.sources.tables import finished_folders
 
 PROVENANCE = ["set_by_file", "set_by_line"]
 STATE_COLUMNS = PAYMENT_COLUMNS + PROVENANCE
 #: Payment ids per state range.
 DEFAULT_RANGE_WIDTH = 1_000_000
+#: The state has at least so many times the rows of the changes that readers merge with it.
+STATE_PER_CHANGE = 4
 
 
 class PaymentState:
@@ -105,16 +111,32 @@ class PaymentState:
             return self.spark.createDataFrame([], self._base_state().schema)
         return self.spark.read.parquet(*paths).select(*STATE_COLUMNS)
 
+    def _changes(self, before: int | None = None) -> list[tuple[int, int, str]]:
+        """Tables of changes not yet in the state: last and first batch and path, latest first; only batches before the given one."""
+        merged = self._manifest().agg(F.max("epoch")).first()[0]
+        found, upper = [], before
+        for name in finished_folders(self.spark, self.root, "changes-"):
+            last, first = (int(part) for part in name.split("-")[1:3])
+            if last > merged and (upper is None or last < upper):
+                found.append((last, first, f"{self.root}/{name}"))
+                # Earlier tables up to here are part of this one.
+                upper = first
+        return found
+
+    def _latest(self, *parts: DataFrame) -> DataFrame:
+        return latest_per_key(reduce(DataFrame.unionByName, parts), ["payment_id"], PROVENANCE)
+
     def current(self) -> DataFrame:
         """The payment table with provenance columns (null for rows never restated)."""
         self._ensure_initialised()
-        return self._read(self._latest_paths())
+        state, changes = self._read(self._latest_paths()), [path for *_, path in self._changes()]
+        return self._latest(state, self._read(changes)) if changes else state
 
     def payments(self) -> DataFrame:
         return self.current().select(*PAYMENT_COLUMNS)
 
     def apply(self, lines: DataFrame, epoch: int) -> None:
-        """Clean a batch of file lines, merge them into their id ranges and publish them.
+        """Clean a batch of file lines and store the payments that they set.
 
         ``lines`` holds ``path``, ``block`` and ``value`` from the file scan.
         """
@@ -123,11 +145,18 @@ class PaymentState:
         parsed = parse_csv_lines(number_lines(positioned), PAYMENT_COLUMNS)
         clean = clean_lines(parsed).select(
             *PAYMENT_COLUMNS, F.col("feed_file").alias("set_by_file"), F.col("line_no").alias("set_by_line"))
-        clean = self._range_of(clean)
-        touched = clean.select("range_id").distinct()
-        previous = self._read(self._latest_paths(touched))
-        merged = latest_per_key(previous.unionByName(clean.select(*STATE_COLUMNS)), ["payment_id"], PROVENANCE)
-        self._publish(merged, epoch)
+        first, parts = epoch, []
+        for last, start, path in self._changes(before=epoch):
+            if last - start > epoch - first:
+                break
+            first = start
+            parts.append(path)
+        name = f"changes-{epoch:012d}-{first:012d}-{uuid.uuid4().hex[:8]}"
+        self._latest(clean, self._read(parts)).write.parquet(f"{self.root}/{name}")
+        changes = self._read([path for *_, path in self._changes(before=epoch + 1)])
+        if changes.count() * STATE_PER_CHANGE > self._read(self._latest_paths()).count():
+            touched = self._range_of(changes).select("range_id").distinct()
+            self._publish(self._latest(self._read(self._latest_paths(touched)), changes), epoch)
 
 
 def start_payment_stream(spark: SparkSession, source_dir: str, state: PaymentState, checkpoint: str,

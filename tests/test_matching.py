@@ -44,6 +44,16 @@ def test_overlaps_equal_those_of_all_pairs(spark, least):
     assert (out.read("other_members").filter("m = 0").count() == 0) == (least > 1)
 
 
+def test_overlaps_store_no_pairs_with_too_little_in_common(spark):
+    rows = [(s, m) for m in range(20) for s in range(m, m + 30)] + [(s, 100 + m) for s in range(50) for m in range(70)]
+    out = TableStore(spark, run_folder(spark, "overlap"))
+    members = spark.createDataFrame(rows, "s int, m int")
+    got = {(r["a"], r["b"]): r["common"] for r in overlapping_sets(members, "s", "m", 72, out).collect()}
+    sets = {s: {m for x, m in rows if x == s} for s, _ in rows}
+    assert got == {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= 72}
+    assert max(df.count() for df in out.tables().values()) <= len(rows)
+
+
 def one_at_a_time(stray, unpaid):
     """Take possible pairs in order, as a clerk would."""
     pairs = sorted(

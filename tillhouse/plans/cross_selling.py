@@ -17,9 +17,8 @@ from tillhouse.sources.tables import TableStore
 def cross_sell_pairs(spark: SparkSession, base: str | Store, least: int = 5) -> DataFrame:
     """Every two products with at least ``least`` common buyers, and how many buyers each has."""
     out = TableStore(spark, run_folder(spark, "cross-selling"))
-    bought = out.write("bought", sales_facts(store_of(spark, base)).select("product_id", "client_id").distinct())
-    pairs = overlapping_sets(bought, "product_id", "client_id", least, out)
-    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    pairs = overlapping_sets(sales_facts(store_of(spark, base)), "product_id", "client_id", least, out)
+    buyers = out.read("set_members").groupBy("a").agg(F.count(F.lit(1)).alias("buyers"))
     return pairs.join(buyers.toDF("a", "buyers_a"), "a").join(buyers.toDF("b", "buyers_b"), "b").select(
         F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("common").alias("buyers"), "buyers_a", "buyers_b")
 

@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 from tillhouse.plans import customers as C
+from tillhouse.plans.facts import join_clients
 from tillhouse.plans.summary import refresh_summary
 from tillhouse.session import run_folder
 from tillhouse.sources.csv_files import MissingColumnsError, load_csv_by_header
@@ -26,6 +27,12 @@ def test_job_matches_sql_on_odd_rows(spark, job, sql):
     assert_same_rows(got.collect(), duck_for(path).execute(sql).fetchall(), got.columns)
 
 
+def test_sales_of_one_client_are_not_sorted_to_find_the_client(spark, sf_small):
+    sales = Store(spark, sf_small).store_sales
+    plan = join_clients(sales, sales.select("client_id").distinct(), "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def _shop(spark, sales):
     """A shop made up for the test: 3 products in 2 categories, 2 customers, 1 region."""
     rows = {

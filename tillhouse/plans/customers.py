@@ -11,7 +11,7 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.operators.keys import number_rows
 from tillhouse.plans.analytics import WITH_FACTS
 from tillhouse.plans.common import store_of
-from tillhouse.plans.facts import sales_facts
+from tillhouse.plans.facts import join_clients, sales_facts
 from tillhouse.sources.store import Store
 
 RECOMMEND_AS_OF = dt.date(2025, 10, 1)
@@ -28,7 +28,7 @@ def cohort_retention(spark: SparkSession, base: str | Store) -> DataFrame:
     sizes = signup.groupBy("signup_month").agg(F.count(F.lit(1)).alias("customers"))
     months = sales_facts(store).select("client_id", month_start(F.col("sale_date_time").cast("date")).alias("month")).distinct()
     since = (F.year("month") - F.year("signup_month")) * 12 + F.month("month") - F.month("signup_month")
-    active = months.join(signup, "client_id").groupBy("signup_month", since.cast("int").alias("months_since")).agg(
+    active = join_clients(months, signup).groupBy("signup_month", since.cast("int").alias("months_since")).agg(
         F.count_distinct("client_id").alias("active"))
     return active.join(sizes, "signup_month").select(
         "signup_month", "months_since", "customers", "active",

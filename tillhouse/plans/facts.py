@@ -17,14 +17,20 @@ from tillhouse.sources.store import Store
 MONEY_SUM = "decimal(20,2)"
 
 
-def sales_facts(store: Store) -> DataFrame:
-    """Store sales whose client and product are known (semi-joins keep sale columns only).
+def join_clients(sales: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows of any number per client to ``clients`` by ``client_id``, without sorting them.
 
-    AQE picks broadcast or sort-merge for each semi-join from runtime sizes and
-    splits skewed keys (a guest account or a best-selling product) across tasks.
+    A guest account can hold a tenth of all sales, which then meet in one task. Sorting them
+    there would take memory that grows with the sales; a hash join holds that task's share
+    of the clients and lets the sales stream past.
     """
+    return sales.join(clients.hint("shuffle_hash"), "client_id", how)
+
+
+def sales_facts(store: Store) -> DataFrame:
+    """Store sales whose client and product are known (semi-joins keep sale columns only)."""
     return (
-        store.store_sales.join(store.shop_customers.select("client_id"), "client_id", "left_semi")
+        join_clients(store.store_sales, store.shop_customers.select("client_id"), "left_semi")
         .join(store.catalog_products.select("product_id"), "product_id", "left_semi")
     )
 

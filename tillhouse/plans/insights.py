@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import UNKNOWN_REGION_NAME, upper_trim
 from tillhouse.plans.common import store_of, with_scalars
-from tillhouse.plans.facts import label_regions, sales_facts, sum_money
+from tillhouse.plans.facts import join_clients, label_regions, sales_facts, sum_money
 from tillhouse.sources.store import Store
 
 
@@ -116,7 +116,7 @@ def _score(value: Column, bounds: list[float], higher_is_better: bool = True) ->
 
 def customer_sales(store: Store) -> DataFrame:
     """Sales of known customers, whatever they bought."""
-    return store.store_sales.join(store.shop_customers.select("client_id"), "client_id", "left_semi")
+    return join_clients(store.store_sales, store.shop_customers.select("client_id"), "left_semi")
 
 
 def rfm_segments(spark: SparkSession, base: str | Store, rel_error: float = 0.001) -> DataFrame:

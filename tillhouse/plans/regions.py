@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keys import number_rows
 from tillhouse.operators.merge import add_column, backfill_from_mapping, relabel_members, upsert
 from tillhouse.plans.common import store_of
-from tillhouse.plans.facts import sum_money
+from tillhouse.plans.facts import sales_facts, sum_money
 from tillhouse.plans.model import OLAP, STAR, build_dim_region, load_model, stage_typed, typed_from_raw
 from tillhouse.plans.quality import reconcile_revenue
 from tillhouse.session import run_folder
@@ -82,9 +82,7 @@ def region_column_rollout(spark: SparkSession, base: str | Store) -> DataFrame:
     sales = add_column(store.store_sales, "region_id", "int")
     sales = backfill_from_mapping(sales, "sale_id", "region_id", None, DEFAULT_REGION_ID)
     dim_region = out.write("dim_region", build_dim_region(store.sales_regions))
-    facts = (sales.join(store.shop_customers.select("client_id"), "client_id", "left_semi")
-             .join(store.catalog_products.select("product_id"), "product_id", "left_semi")
-             .select("sale_id", "region_id"))
+    facts = sales_facts(store.with_table("store_sales", sales)).select("sale_id", "region_id")
     # The facts as loaded before regions existed: keyed by sale id, no region key yet.
     before = out.write("fact_sales_before", number_rows(facts, "sale_id", "sale_key").select(
         "sale_key", "sale_id", "region_id", F.lit(None).cast("bigint").alias("region_key")))

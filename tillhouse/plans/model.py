@@ -32,6 +32,7 @@ from tillhouse.operators.keys import assign_surrogate_keys, number_rows
 from tillhouse.operators.merge import dedupe_rows, drop_blank, insert_if_absent, latest_per_key
 from tillhouse.plans.common import store_of, with_scalars
 from tillhouse.plans.erasure import apply_erasures
+from tillhouse.plans.facts import join_clients
 from tillhouse.plans.quality import raise_on_failure
 from tillhouse.session import run_folder
 from tillhouse.sources.raw import raw_layer
@@ -244,8 +245,7 @@ def unkeyed_facts(t: dict[str, DataFrame], dims: dict[str, DataFrame], model: st
 
     Inner joins to the customer and product dimensions drop sales of unknown
     clients or products; payment method and region are left lookups (null when
-    unpaid, blank or unknown). AQE sizes each join at run time and splits skewed
-    keys (a guest account, a best-selling product).
+    unpaid, blank or unknown).
     """
     sales = t["store_sales"].filter(F.col("sale_id").isNotNull() & F.col("sale_date_time").isNotNull())
     customers = dims["dim_customer"].select("client_id", "customer_key")
@@ -253,7 +253,7 @@ def unkeyed_facts(t: dict[str, DataFrame], dims: dict[str, DataFrame], model: st
     methods = latest_payment_method(t["payment_records"]).join(
         dims["dim_payment_method"], "method", "left").select("sale_id", "payment_method_key")
     regions = dims["dim_region"].select("region_id", "region_key")
-    joined = (sales.join(customers, "client_id").join(products, "product_id")
+    joined = (join_clients(sales, customers).join(products, "product_id")
               .join(methods, "sale_id", "left").join(regions, "region_id", "left"))
     ts = F.col("sale_date_time")
     date_key = date_key_int(ts) if model == STAR else ts.cast("date")

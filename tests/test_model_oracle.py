@@ -64,3 +64,12 @@ def test_load_checks_count_written_tables_and_find_a_broken_key(spark, sf_small)
     tables["fact_sales"] = spark.createDataFrame([(1, 1, 1, 1), (1, 1, None, 2)], "date_key int, time_key int, customer_key int, product_key int")
     broken = {r["check"]: (r["count"], r["passed"]) for r in M.written_checks(tables).collect()}
     assert broken["Facts-Customer"] == (1, False) and broken["Facts-Product"] == (1, False) and broken["Facts-Date"] == (0, True)
+
+
+def test_facts_without_a_member_are_counted_per_key_first(spark):
+    fact = spark.createDataFrame([(1,), (1,), (2,), (2,), (2,), (None,)], "customer_key long")
+    missing = M.facts_without(fact, spark.createDataFrame([(1,), (1,), (3,)], "customer_key long"), "customer_key")
+    assert [tuple(r) for r in missing.collect()] == [(4,)]
+    assert M.facts_without(fact.limit(0), fact, "customer_key").first()["count"] == 0
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate [customer_key") > plan.index("LeftAnti")

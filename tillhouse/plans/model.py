@@ -421,6 +421,12 @@ def loaded_store(spark: SparkSession, tables: dict[str, DataFrame], model: str)
     })
 
 
+def facts_without(fact: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``count``: the facts whose key is null or not among ``members``. Facts are counted per key before they are moved."""
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("facts"))
+    return per_key.join(members.select(key), key, "left_anti").agg(F.coalesce(F.sum("facts"), F.lit(0)).alias("count"))
+
+
 def model_checks(tables: dict[str, DataFrame], model: str) -> DataFrame:
     """Row counts of the written tables and facts with unknown date, time, customer or product."""
     fact = tables["fact_sales"]
@@ -433,8 +439,7 @@ def model_checks(tables: dict[str, DataFrame], model: str) -> DataFrame:
     if model == OLAP:
         lookups.append(("time", "dim_time", "time_key"))
     orphans = [
-        fact.join(tables[dim].select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("count")).select(
-            F.lit(f"facts_unknown_{what}").alias("check"), "count")
+        facts_without(fact, tables[dim], key).select(F.lit(f"facts_unknown_{what}").alias("check"), "count")
         for what, dim, key in lookups
     ]
     report = reduce(DataFrame.unionByName, counts + orphans)
@@ -486,8 +491,7 @@ def written_checks(tables: dict[str, DataFrame]) -> DataFrame:
     loaded = with_scalars(counts, counts.agg(F.sum("count").alias("_all"))).select(
         "check", "count", (F.col("_all") > 0).alias("passed"))
     unknown = [
-        tables["fact_sales"].join(tables[f"dim_{key}"].select(f"{key}_key"), f"{key}_key", "left_anti").agg(
-            F.count(F.lit(1)).alias("count")).select(
+        facts_without(tables["fact_sales"], tables[f"dim_{key}"], f"{key}_key").select(
             F.lit(f"Facts-{key.capitalize()}").alias("check"), "count", (F.col("count") == 0).alias("passed"))
         for key in ("date", "time", "customer", "product")
     ]

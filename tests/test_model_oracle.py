@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
+from tillhouse.functions.calendar import decode_date_key, decode_time_key
 from tillhouse.plans import model as M
 from tillhouse.sources.raw import raw_layer
 from tillhouse.session import run_folder
@@ -73,3 +74,14 @@ def test_facts_without_a_member_are_counted_per_key_first(spark):
     assert M.facts_without(fact.limit(0), fact, "customer_key").first()["count"] == 0
     plan = missing._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Aggregate [customer_key") > plan.index("LeftAnti")
+
+
+def test_kpis_give_the_same_ranges_for_both_models(spark):
+    columns = "date_key {}, time_key {}, customer_key long, product_key long, total_amount decimal(10,2)"
+    star = spark.createDataFrame([(20240229, 70005, 1, 1, None), (20231231, 235959, 1, 2, None)], columns.format("int", "int"))
+    olap = star.withColumn("date_key", decode_date_key("date_key")).withColumn("time_key", decode_time_key("time_key"))
+    for fact, model in ((star, M.STAR), (olap, M.OLAP)):
+        kpis = M.model_kpis({"fact_sales": fact}, model)
+        assert tuple(kpis.first())[2:] == (1, 2, "2023-12-31 - 2024-02-29", "07:00:05 - 23:59:59")
+        assert "SortAggregate" not in kpis._jdf.queryExecution().executedPlan().toString()
+        assert M.model_kpis({"fact_sales": fact.limit(0)}, model).first()["time_range"] == ""

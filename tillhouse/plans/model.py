@@ -449,17 +449,18 @@ def model_checks(tables: dict[str, DataFrame], model: str) -> DataFrame:
 def model_kpis(tables: dict[str, DataFrame], model: str) -> DataFrame:
     """Headline figures of a loaded model: revenue, basket, distinct customers and
     products, and the date and time ranges its facts cover (one row)."""
-    fact = tables["fact_sales"]
-    date_text = (F.date_format(decode_date_key("date_key"), "yyyy-MM-dd") if model == STAR
-                 else F.col("date_key").cast("string"))
-    time_text_ = decode_time_key("time_key") if model == STAR else F.col("time_key")
+    # Ranges are taken of numbers and dates: text would make Spark sort the facts instead of hashing them.
+    fact = tables["fact_sales"].withColumn(
+        "_time", F.col("time_key") if model == STAR else F.replace("time_key", F.lit(":"), F.lit("")).cast("int"))
+    day = (lambda key: decode_date_key(key).cast("string")) if model == STAR else (lambda key: key.cast("string"))
+    time = lambda key: F.when(key.isNotNull(), decode_time_key(key))
     return fact.agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
         F.coalesce(F.sum("total_amount").cast("double") / F.count(F.lit(1)), F.lit(0.0)).alias("basket"),
         F.countDistinct("customer_key").alias("customers"),
         F.countDistinct("product_key").alias("products"),
-        F.concat_ws(" - ", F.min(date_text), F.max(date_text)).alias("date_range"),
-        F.concat_ws(" - ", F.min(time_text_), F.max(time_text_)).alias("time_range"),
+        F.concat_ws(" - ", day(F.min("date_key")), day(F.max("date_key"))).alias("date_range"),
+        F.concat_ws(" - ", time(F.min("_time")), time(F.max("_time"))).alias("time_range"),
     )
 
 

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 from tillhouse.plans import customers as C
 from tillhouse.plans.facts import join_clients
-from tillhouse.plans.summary import refresh_summary
+from tillhouse.plans.summary import _per_buyer, refresh_summary
 from tillhouse.session import run_folder
 from tillhouse.sources.csv_files import MissingColumnsError, load_csv_by_header
 from tillhouse.sources.store import Store
@@ -75,6 +75,11 @@ def test_summary_counts_returning_buyers_once(spark):
     assert refresh((7, 9, 1, 3, 1)) == second
 
 
+def test_sales_of_one_product_are_not_sorted_for_the_summary(spark, sf_small):
+    plan = _per_buyer(Store(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin [product_id") == 1
+
+
 def test_the_newest_seven_snapshots_are_kept(spark):
     root = run_folder(spark, "snapshots")
     earlier = SnapshotStore(spark, root).take(spark.range(99), "payments")

@@ -26,7 +26,8 @@ def _per_buyer(store: Store) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
     categories = store.product_categories.select("category_id", upper_trim("name").alias("category_name"))
     products = store.catalog_products.select("product_id", "category_id").join(categories, "category_id", "left")
-    labelled = label_regions(small, store).join(products, "product_id").withColumn(
+    # A best-selling product can have a tenth of all rows: a hash join need not sort them in one task.
+    labelled = label_regions(small, store).join(products.hint("shuffle_hash"), "product_id").withColumn(
         "category_name", F.coalesce("category_name", F.lit(UNKNOWN_REGION_NAME)))
     return labelled.groupBy(*KEYS, "client_id").agg(
         F.sum("sales").alias("sales"), F.sum("units").alias("units"), sum_money("revenue").alias("revenue"))

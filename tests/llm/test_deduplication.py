@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tillhouse.llm import byte_repeats, simhash, word_repeats
+from tillhouse.llm import byte_repeats, repeats, simhash, word_repeats
 from tillhouse.llm.components import connected
 
 SCHEMA = "doc_id long, text string, doc string, tag int, windows string"
@@ -100,6 +100,15 @@ def test_a_phrase_in_very_many_texts(spark):
     assert got == {i: 16 * (i % 50 == 1) for i, _ in rows}
 
 
+def test_only_places_alike_on_one_side_of_a_frequent_phrase_are_hashed(spark):
+    # Invented texts around one phrase: two go on alike, two begin alike, one shares nothing else, and one is cut short.
+    pieces = {1: "a b c PHRASE x y z", 2: "d e f PHRASE x y z", 3: "g h i PHRASE u v w", 4: "j h i PHRASE r s t", 5: "k l m PHRASE o p q", 6: "PHRASE o x y"}
+    gram = int(repeats.Rolling(word_repeats._word_values(b"PHRASE")).windows(1).view(np.int64)[0])
+    rows = spark.createDataFrame([(gram, i, 0, 7, t.encode()) for i, t in pieces.items()], repeats.PIECE)
+    got = repeats.alike_pieces(rows, word_repeats._word_values, 5, 1)
+    assert sorted(r.doc for r in got.collect()) == [1, 2, 3, 4]
+
+
 def test_an_automaton_knows_every_passage():
     rng = random.Random(4)
     texts = [[rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randint(0, 40))] for _ in range(12)]

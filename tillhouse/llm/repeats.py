@@ -17,13 +17,16 @@ Copies within a slice of documents are told apart before the shuffle, so that a
 found in very many documents sends one position for each slice.
 
 A frequent phrase can be open in very many places, each with other text around it. Too many to
-compare in one task, their windows are hashed one by one instead. Spark reduces these hashes to
-a count and the smallest id before it moves them.
+compare in one task, these are first reduced to places that also agree with another one in
+what comes right before or right after the gram: two equal windows have at least half of what
+they hold besides the gram on the same side of it. The windows of the places left are hashed
+one by one. Spark reduces these hashes to a count and the smallest id before it moves them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,10 @@ from tillhouse.llm.rows import settled
 
 SEGMENT = 1 << 20
 SLICE_BYTES = 8 << 20
+#: Bytes of pieces sent on in one batch.
+PIECE_BYTES = 1 << 20
 POSITION = "gram long, around long, doc long, tag int, first int, last int, n int"
+PIECE = "gram long, doc long, tag int, first int, piece binary"
 #: Null ids come last.
 NO_ID = (1 << 63) - 1
 
@@ -169,27 +175,83 @@ def _compare(earlier: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             copy |= t["n"] == 0
             is_open = first & (kinds > 1) & (t["n"] > 0)
             rows = [{k: v[at] for k, v in t.items()} | {"open": np.full(at.sum(), o)} for at, o in ((copy, 0), (is_open, 1))]
+            # Only open places are looked up by their gram again.
+            rows[0]["gram"] = np.zeros_like(rows[0]["gram"])
             yield _batch({k: np.concatenate([r[k] for r in rows]) for k in rows[0]}, "gram long, doc long, tag int, first int, last int, open int")
 
     return compare
 
 
-def _hashed(units: Units, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(piece: Callable[[bytes, list[tuple[int, int]]], list[bytes]], width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the open places out of their texts."""
+    def flush(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = {"gram": pa.int64(), "doc": pa.int64(), "tag": pa.int32(), "first": pa.int32(), "piece": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values(), strict=True)], names=list(kinds))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for batch in batches:
             for doc, tag, text, places in zip(*(batch.column(c) for c in ("doc", "tag", "text", "places")), strict=True):
-                values = units(text.as_py())
-                first, last = (places.values.field(c).to_numpy() for c in ("first", "last"))
-                at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last, strict=True)])
-                window = np.concatenate([Rolling(values[a : b + width]).windows(width) for a, b in zip(first, last, strict=True)])
-                yield _batch({"window": window.view(np.int64), "doc": np.full(len(at), doc.as_py()), "tag": np.full(len(at), tag.as_py()), "at": at}, "window long, doc long, tag int, at int")
+                grams, first, last = (places.values.field(c).to_pylist() for c in ("gram", "first", "last"))
+                pieces = piece(text.as_py(), [(a, b + width) for a, b in zip(first, last, strict=True)])
+                rows += zip(grams, repeat(doc.as_py()), repeat(tag.as_py()), first, pieces)
+                size += sum(map(len, pieces))
+                if size > PIECE_BYTES:
+                    yield flush(rows)
+                    rows, size = [], 0
+        if rows:
+            yield flush(rows)
+
+    return cut
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    return (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows))
+
+
+def _sides(units: Units, width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hashes of a piece's gram with what comes right before it, and with what comes right after it."""
+    reach = -(-(width - gram) // 2)
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1_000):
+            row, side = [], []
+            for i, (value, piece) in enumerate(zip(batch.column("gram").to_pylist(), batch.column("piece"), strict=True)):
+                part = Rolling(units(piece.as_py()))
+                # Of equal grams in a window the leftmost is chosen, so it is the first one of the piece.
+                at = int(np.argmax(part.windows(gram).view(np.int64) == value))
+                start = np.array([at - reach, at])
+                start = start[(start >= 0) & (start + reach + gram < len(part.sums))]
+                row += [i] * len(start)
+                side.append(part.spans(start, start + reach + gram))
+            at = np.array(row, dtype=np.int64)
+            yield _batch({c: batch.column(c).to_numpy()[at] for c in ("doc", "tag", "first")} | {"side": np.concatenate(side).view(np.int64)}, "doc long, tag int, first int, side long")
+
+    return sides
+
+
+def alike_pieces(pieces: DataFrame, units: Units, width: int, gram: int) -> DataFrame:
+    """The pieces that may share a window with another one: they agree in the gram and in half a window's rest on one side of it."""
+    sides = settled(pieces.mapInArrow(_sides(units, width, gram), "doc long, tag int, first int, side long"))
+    shared = sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return pieces.join(sides.join(shared, "side", "left_semi").drop("side"), ["doc", "tag", "first"], "left_semi")
+
+
+def _hashed(units: Units, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1_000):
+            windows = [Rolling(units(piece.as_py())).windows(width) for piece in batch.column("piece")]
+            row = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
+            at = np.concatenate([np.arange(len(w)) for w in windows]) + batch.column("first").to_numpy()[row]
+            yield _batch({"window": np.concatenate(windows).view(np.int64), "at": at} | {c: batch.column(c).to_numpy()[row] for c in ("doc", "tag")}, "window long, doc long, tag int, at int")
 
     return hashed
 
 
-def _crowded_windows(texts: DataFrame, places: DataFrame, units: Units, width: int, earlier: bool) -> DataFrame:
-    """Repeated windows among places that are too many to compare: ``doc``, ``tag``, ``first``, ``last``."""
-    windows = settled(texts.join(places, ["doc", "tag"]).mapInArrow(_hashed(units, width), "window long, doc long, tag int, at int"))
+def _crowded_windows(pieces: DataFrame, units: Units, width: int, gram: int, earlier: bool) -> DataFrame:
+    """Repeated windows among pieces that are too many to compare: ``doc``, ``tag``, ``first``, ``last``."""
+    windows = settled(alike_pieces(pieces, units, width, gram).mapInArrow(_hashed(units, width), "window long, doc long, tag int, at int"))
     seen = settled(windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
     again = windows.join(seen, "window").filter("doc > earliest" if earlier else "n > 1")
     return again.select("doc", "tag", F.col("at").alias("first"), F.col("at").alias("last"))
@@ -212,23 +274,18 @@ def repeated_windows(
     compared = settled(positions.repartition("gram").sortWithinPartitions("gram").mapInArrow(
         _compare(earlier), "gram long, doc long, tag int, first int, last int, open int"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, tag, text, places in zip(*(batch.column(c) for c in ("doc", "tag", "text", "places")), strict=True):
-                grams, first, last = (places.values.field(c).to_pylist() for c in ("gram", "first", "last"))
-                pieces = piece(text.as_py(), [(a, b + width) for a, b in zip(first, last, strict=True)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams, pa.int64()), pa.array([doc.as_py()] * len(grams), pa.int64()), pa.array([tag.as_py()] * len(grams), pa.int32()),
-                     pa.array(first, pa.int32()), pa.array(pieces, pa.binary())], names=["gram", "doc", "tag", "first", "piece"])
-
     opened = compared.filter("open = 1")
     crowded = settled(opened.groupBy("gram").count().filter(F.col("count") > crowd).select("gram"))
-    by_text = lambda found: found.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "first", "last")).alias("places"))
-    pieces = texts.join(by_text(opened.join(crowded, "gram", "left_anti")), ["doc", "tag"]).mapInArrow(cut, "gram long, doc long, tag int, first int, piece binary")
-    found = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(resolve, "doc long, tag int, first int, last int")
-    every = compared.filter("open = 0").select("doc", "tag", "first", "last").union(found)
+    places = opened.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "first", "last")).alias("places"))
+    few = pieces = texts.join(places, ["doc", "tag"]).mapInArrow(_cut(piece, width), PIECE)
+    every = compared.filter("open = 0").select("doc", "tag", "first", "last")
     if not crowded.isEmpty():
-        every = every.union(_crowded_windows(texts, by_text(opened.join(crowded, "gram", "left_semi")), units, width, earlier))
+        # Written once, so that the texts are not moved a second time.
+        pieces = settled(pieces)
+        few = pieces.join(crowded, "gram", "left_anti")
+        every = every.union(_crowded_windows(pieces.join(crowded, "gram", "left_semi"), units, width, gram, earlier))
+    found = few.repartition("gram").sortWithinPartitions("gram").mapInArrow(resolve, "doc long, tag int, first int, last int")
+    every = every.union(found)
     return every.groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.hashing import word_hashes, word_spans
-from tillhouse.llm.repeats import covered, keyed, original_id, ranges_of, repeated_windows, whole_runs
+from tillhouse.llm.repeats import covered, keyed, original_id, ranges_of, repeated_windows, small_batches, whole_runs
 
 GRAM = 4
 #: References of one automaton; a shard may hold more only if all its passages share a gram.
@@ -107,8 +107,7 @@ def _pieces(text: bytes, places: list[tuple[int, int]]) -> list[bytes]:
 
 def _stream(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = (b.slice(i, SHARD_ROWS) for b in batches for i in range(0, b.num_rows, SHARD_ROWS))
-        for shard in whole_runs(small, "gram"):
+        for shard in whole_runs(small_batches(batches, SHARD_ROWS), "gram"):
             doc, first = shard.column("doc").to_pylist(), shard.column("first").to_numpy()
             pieces = [p.split() for p in shard.column("piece").to_pylist()]
             automaton = SuffixAutomaton()

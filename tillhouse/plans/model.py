@@ -351,6 +351,23 @@ def build_dimensions(t: dict[str, DataFrame], model: str, existing: dict[str, Da
     return {name: build() for name, build in dimension_builders(t, model, existing).items()}
 
 
+def olap_keys(fact: DataFrame) -> DataFrame:
+    """A STAR fact with the date and time keys of the OLAP model."""
+    return fact.withColumn("date_key", decode_date_key("date_key")).withColumn("time_key", decode_time_key("time_key"))
+
+
+def load_olap_beside(star: dict[str, DataFrame], t: dict[str, DataFrame], out: TableStore) -> dict[str, DataFrame]:
+    """Write the OLAP model of the tables that ``star`` was just built from; return the written tables.
+
+    The models differ in their calendar keys only, so members and facts are neither joined nor
+    numbered a second time.
+    """
+    calendar = {name: build for name, build in dimension_builders(t, OLAP).items() if name in ("dim_date", "dim_time")}
+    written = out.write_all({name: calendar.get(name, star[name]) for name in DIMENSIONS})
+    written["fact_sales"] = out.write("fact_sales", olap_keys(star["fact_sales"]).sortWithinPartitions("date_key", "product_key"))
+    return written
+
+
 def load_model(t: dict[str, DataFrame], model: str, out: TableStore,
                existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Write the six dimensions, then the fact, into ``out``; return the written tables.
@@ -374,15 +391,18 @@ def load_model(t: dict[str, DataFrame], model: str, out: TableStore,
     return written
 
 
-def checked_load(warehouse: Warehouse, t: dict[str, DataFrame], model: str, existing: dict[str, DataFrame] | None = None) -> TableStore:
+def checked_load(warehouse: Warehouse, t: dict[str, DataFrame], model: str, existing: dict[str, DataFrame] | None = None,
+                 star: dict[str, DataFrame] | None = None) -> TableStore:
     """Write a model's tables into a new load and check them, without publishing it.
 
     A load with empty tables only, or with a fact whose key no dimension has, raises
-    ``ValidationError``. Customers whose erasure was asked for get no name.
+    ``ValidationError``. Customers whose erasure was asked for get no name. ``star`` has the
+    tables of a STAR load of the same ``t``, if there is one for the OLAP model to follow.
     """
     out = warehouse.new_load(model)
     t = t | {"shop_customers": apply_erasures(warehouse, t["shop_customers"])}
-    raise_on_failure(out.write("load_checks", written_checks(load_model(t, model, out, existing))))
+    tables = load_olap_beside(star, t, out) if star else load_model(t, model, out, existing)
+    raise_on_failure(out.write("load_checks", written_checks(tables)))
     return out
 
 

@@ -38,9 +38,11 @@ def load_layers(spark: SparkSession, store: Store, warehouse: Warehouse, load: T
     store = store.with_table("shop_customers", apply_erasures(warehouse, store.shop_customers))
     typed = stage_typed(typed_from_raw(extract_to_raw(spark, store, load)), load)
     changes = {RAW: {f"{name}_raw": [warehouse.place(load, f"{name}_raw")] for name in STORE_TABLES}}
+    star = None
     for model in (STAR, OLAP):
-        out = checked_load(warehouse, typed, model)
-        changes[model] = {name: [warehouse.place(out, name)] for name in [*DIMENSIONS, "fact_sales"]}
+        out = checked_load(warehouse, typed, model, star=star)
+        star = {name: out.read(name) for name in [*DIMENSIONS, "fact_sales"]}
+        changes[model] = {name: [warehouse.place(out, name)] for name in star}
     warehouse.publish_all(changes)
 
 

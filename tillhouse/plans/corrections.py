@@ -32,11 +32,11 @@ def _differ(columns: list[str], left: str, right: str):
     return reduce(lambda a, b: a | b, [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
 
-def _changed_rows(table: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Rows of ``new`` that ``table`` doesn't hold in the same form."""
+def _changed_rows(table: DataFrame, new: DataFrame, key: str, before: str) -> DataFrame:
+    """Rows of ``new`` that ``table`` doesn't hold in the same form, and as ``_before`` what ``table`` holds in that column."""
     values = [c for c in table.columns if c != key]
     joined = new.alias("new").join(table.alias("old"), F.col(f"new.{key}") == F.col(f"old.{key}"), "left")
-    return joined.filter(F.col(f"old.{key}").isNull() | _differ(values, "new", "old")).select("new.*").select(*table.columns)
+    return joined.filter(F.col(f"old.{key}").isNull() | _differ(values, "new", "old")).select(*[f"new.{c}" for c in table.columns], F.col(f"old.{before}").alias("_before"))
 
 
 def _labelled(facts: DataFrame, tables: dict[str, DataFrame], region: str = "region_key", method: str = "payment_method_key") -> DataFrame:
@@ -77,19 +77,24 @@ def correct_warehouse(warehouse: Warehouse, payments: DataFrame, regions: DataFr
     stored = warehouse.tables(RAW)
     raw = {name: stored[f"{name}_raw"] for name in STORE_TABLES}
     sales, known = raw["store_sales"], raw["payment_records"]
+    changed = load.write("changed_payments", _changed_rows(known, stage_as_text(payments.select(*PAYMENT_COLUMNS)), "payment_id", "sale_id"))
     new = {
-        "payment_records": load.write("changed_payments", _changed_rows(known, stage_as_text(payments.select(*PAYMENT_COLUMNS)), "payment_id")),
-        "store_sales": load.write("changed_sales", _changed_rows(sales, sales.drop("region_id").join(
-            stage_as_text(regions.select("sale_id", "region_id")), "sale_id").select(*sales.columns), "sale_id")),
+        "payment_records": changed.drop("_before"),
+        # Only the region can differ, so the sales are read and moved once.
+        "store_sales": load.write("changed_sales", sales.join(
+            stage_as_text(regions.select("sale_id", F.col("region_id").alias("_region"))), "sale_id").filter(
+            ~F.col("region_id").eqNullSafe(F.col("_region"))).withColumn("region_id", F.col("_region")).select(*sales.columns)),
     }
     if new["payment_records"].isEmpty() and new["store_sales"].isEmpty():
         return summary
 
     # A changed payment touches the sale it named before and the one it names now.
-    before = known.join(new["payment_records"].select("payment_id"), "payment_id", "left_semi")
+    before = changed.select(F.col("_before").alias("sale_id")).dropna()
     touched = load.write("touched_sales", reduce(DataFrame.union, [df.select("sale_id") for df in (before, *new.values())]).distinct())
-    current = {name: raw[name].join(new[name].select(key), key, "left_anti").union(new[name]).join(touched, "sale_id", "left_semi")
-               for name, key in (("payment_records", "payment_id"), ("store_sales", "sale_id"))}
+    # The rows of touched sales are taken first: they are few, and only they are moved again.
+    of_touched = lambda rows: rows.join(touched, "sale_id", "left_semi")
+    current = {name: of_touched(raw[name]).select(*new[name].columns).join(new[name].select(key), key, "left_anti").select(*new[name].columns).union(
+        of_touched(new[name]).select(*new[name].columns)) for name, key in (("payment_records", "payment_id"), ("store_sales", "sale_id"))}
     typed = typed_from_raw(raw | current)
     methods = load.write("touched_methods", latest_payment_method(typed["payment_records"]))
     region_of = load.write("touched_regions", typed["store_sales"].select("sale_id", "region_id"))

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -68,6 +69,18 @@ def test_repeated_bytes(spark, crowd, first_stays):
     assert all(r.n_bytes - sum(s.end - s.start for s in r.spans) == len(r.kept) for r in got)
 
 
+def test_windows_of_different_phrases_are_sorted_in_small_groups():
+    rng = random.Random(6)
+    pieces = [rng.randbytes(40) for _ in range(2_500)]
+    pieces[1_701] = pieces[1_700]
+    zeros = np.zeros(2_500, dtype=np.int32)
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(2_500) // 2), pa.array(np.arange(2_500)), pa.array(zeros), pa.array(zeros), pa.array(pieces, pa.binary())],
+                                       names=["gram", "doc", "tag", "first", "piece"])
+    found = list(byte_repeats._rank_pairs(30, False)(iter([batch])))
+    assert len(found) > 2
+    assert [(r["doc"], r["first"], r["last"]) for b in found for r in b.to_pylist()] == [(1_700, 0, 10), (1_701, 0, 10)]
+
+
 def test_texts_without_repeats_keep_columns_and_clean_rows(spark):
     rows = [(1, "é" * 300), (2, "x" + "é" * 300), (3, "clean text"), (4, None)]
     docs = frame(spark, rows)

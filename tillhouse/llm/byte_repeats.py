@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.hashing import BYTE_VALUES, Rolling
-from tillhouse.llm.repeats import covered, key_of, keyed, ranges_of, repeated_windows, whole_runs
+from tillhouse.llm.repeats import covered, key_of, keyed, ranges_of, repeated_windows, small_batches, whole_runs
 
-#: Pieces with a common gram whose windows may be sorted together, some 400 MB.
-CROWD = 20_000
+#: Pieces whose windows are sorted together; more only if all of them share a gram.
+SHARD_ROWS = 1_000
+#: Pieces with a common gram whose windows may be sorted together, some 100 MB.
+CROWD = 5_000
 
 
 def _byte_values(text: bytes) -> np.ndarray:
@@ -31,7 +33,7 @@ def _rank_pairs(width: int, earlier: bool) -> Callable[[Iterator[pa.RecordBatch]
     half = -(-width // 2)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "gram"):
+        for table in whole_runs(small_batches(batches, SHARD_ROWS), "gram"):
             pieces = table.column("piece").to_pylist()
             sizes = np.array([len(p) for p in pieces]) - width + 1
             names = Rolling(_byte_values(b"".join(pieces))).windows(half)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -122,6 +123,26 @@ def test_only_places_alike_on_one_side_of_a_frequent_phrase_are_hashed(spark):
     assert sorted(r.doc for r in got.collect()) == [1, 2, 3, 4]
 
 
+def test_texts_move_once_however_frequent_a_phrase_is(spark, monkeypatch):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    # Invented: one passage in two texts and one in four, with other words around them.
+    passages = [" ".join(f"{name}{i}" for i in range(30)) for name in "ab"]
+    texts = [" ".join([*(f"{i}x{k}" for k in range(20)), passages[i > 1], *(f"{i}y{k}" for k in range(20))]) for i in range(6)]
+    steps, settled = [], repeats.settled
+    monkeypatch.setattr(repeats, "settled", lambda df: steps.append(df) or settled(df))
+    monkeypatch.setattr(word_repeats, "CROWD", 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = word_repeats.remove_repeated_words(frame(spark, list(enumerate(texts))))
+        assert [r.n_words - len(r.kept.split()) for r in sorted(cut.collect())] == [0, 30, 0, 30, 30, 30]
+        # Texts are dealt by id and hash. No step on the way does that, and the last one joins them twice but moves them once.
+        assert any("piece" in s.columns for s in steps)
+        assert not [s for s in steps if re.search(r"hashpartitioning\(doc#\w+, tag#\w+, \d+\)", plan(s))]
+        assert len(re.findall(r"ReusedExchange \[doc#\w+, tag#\w+, text#\w+\]", plan(cut))) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_an_automaton_knows_every_passage():
     rng = random.Random(4)
     texts = [[rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randint(0, 40))] for _ in range(12)]

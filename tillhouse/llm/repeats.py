@@ -17,10 +17,11 @@ Copies within a slice of documents are told apart before the shuffle, so that a
 found in very many documents sends one position for each slice.
 
 A frequent phrase can be open in very many places, each with other text around it. Too many to
-compare in one task, these are first reduced to places that also agree with another one in
-what comes right before or right after the gram: two equal windows have at least half of what
-they hold besides the gram on the same side of it. The windows of the places left are hashed
-one by one. Spark reduces these hashes to a count and the smallest id before it moves them.
+compare in one task, these are cut out where the texts are read, so that no whole text moves for
+them. They are first reduced to places that also agree with another one in what comes right
+before or right after the gram: two equal windows have at least half of what they hold besides
+the gram on the same side of it. The windows of the places left are hashed one by one. Spark
+reduces these hashes to a count and the smallest id before it moves them.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ NO_ID = (1 << 63) - 1
 Table = dict[str, np.ndarray]
 #: Turns a text into its units and into their 64-bit values.
 Units = Callable[[bytes], np.ndarray]
+#: For each text of a batch, the grams of its places and the first and last windows around them.
+Places = Callable[[pa.RecordBatch], Iterator[tuple[list[int], list[int], list[int]]]]
 
 
 def key_of(id_col: str, text_col: str) -> list[Column]:
@@ -182,8 +185,27 @@ def _compare(earlier: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return compare
 
 
-def _cut(piece: Callable[[bytes, list[tuple[int, int]]], list[bytes]], width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cut the open places out of their texts."""
+def _listed(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[int], list[int]]]:
+    """The places that come with each text."""
+    return (tuple(places.values.field(c).to_pylist() for c in ("gram", "first", "last")) for places in batch.column("places"))
+
+
+def _around(wanted: np.ndarray, units: Units, width: int, gram: int) -> Places:
+    """The places of each text that have one of the wanted grams, which are sorted."""
+    def places(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[int], list[int]]]:
+        for text in batch.column("text"):
+            found = [], [], []
+            for t in _positions(units(text.as_py()), width, gram):
+                at = wanted[np.searchsorted(wanted[:-1], t["gram"])] == t["gram"]
+                for column, name in zip(found, ("gram", "first", "last"), strict=True):
+                    column += t[name][at].tolist()
+            yield found
+
+    return places
+
+
+def _cut(piece: Callable[[bytes, list[tuple[int, int]]], list[bytes]], width: int, places: Places) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut places out of their texts."""
     def flush(rows: list[tuple]) -> pa.RecordBatch:
         kinds = {"gram": pa.int64(), "doc": pa.int64(), "tag": pa.int32(), "first": pa.int32(), "piece": pa.binary()}
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values(), strict=True)], names=list(kinds))
@@ -191,8 +213,9 @@ def _cut(piece: Callable[[bytes, list[tuple[int, int]]], list[bytes]], width: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for doc, tag, text, places in zip(*(batch.column(c) for c in ("doc", "tag", "text", "places")), strict=True):
-                grams, first, last = (places.values.field(c).to_pylist() for c in ("gram", "first", "last"))
+            for doc, tag, text, (grams, first, last) in zip(*(batch.column(c) for c in ("doc", "tag", "text")), places(batch), strict=True):
+                if not grams:
+                    continue
                 pieces = piece(text.as_py(), [(a, b + width) for a, b in zip(first, last, strict=True)])
                 rows += zip(grams, repeat(doc.as_py()), repeat(tag.as_py()), first, pieces)
                 size += sum(map(len, pieces))
@@ -276,15 +299,19 @@ def repeated_windows(
 
     opened = compared.filter("open = 1")
     crowded = settled(opened.groupBy("gram").count().filter(F.col("count") > crowd).select("gram"))
-    places = opened.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "first", "last")).alias("places"))
-    few = pieces = texts.join(places, ["doc", "tag"]).mapInArrow(_cut(piece, width), PIECE)
+    few = opened
     every = compared.filter("open = 0").select("doc", "tag", "first", "last")
     if not crowded.isEmpty():
-        # Written once, so that the texts are not moved a second time.
-        pieces = settled(pieces)
-        few = pieces.join(crowded, "gram", "left_anti")
-        every = every.union(_crowded_windows(pieces.join(crowded, "gram", "left_semi"), units, width, gram, earlier))
-    found = few.repartition("gram").sortWithinPartitions("gram").mapInArrow(resolve, "doc long, tag int, first int, last int")
+        few = opened.join(crowded, "gram", "left_anti")
+        # Each of these grams has more than ``crowd`` open places, so there are few of them.
+        wanted = np.sort(crowded.toArrow()["gram"].to_numpy())
+        many = texts.mapInArrow(_cut(piece, width, _around(wanted, units, width, gram)), PIECE)
+        places = opened.join(crowded, "gram", "left_semi").select("doc", "tag", "first")
+        every = every.union(_crowded_windows(settled(many.join(places, ["doc", "tag", "first"], "left_semi")), units, width, gram, earlier))
+    # The same texts, dealt by the same columns, are joined to what is found: Spark moves them once for both.
+    places = few.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "first", "last")).alias("places"))
+    pieces = texts.join(places, ["doc", "tag"]).mapInArrow(_cut(piece, width, _listed), PIECE)
+    found = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(resolve, "doc long, tag int, first int, last int")
     every = every.union(found)
     return every.groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
 
